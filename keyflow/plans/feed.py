@@ -342,3 +342,203 @@ def sustained_rise_alerts_arrival_clock(
         F.timestamp_micros("fired_at").alias("fired_at"),
         alerts.rise_message(F.col("sensor_id"), F.lit(f"{duration_sec} seconds")).alias("message"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the table ``reading_lines`` stating what the jobs
+# above return; tests compare the two. PARSED_FEED_SQL is the parsing rule as
+# a common table expression.
+
+PARSED_FEED_SQL = r"""
+feed_split AS (
+  SELECT msg_id, arrived_at, line,
+         CASE WHEN regexp_replace(line, ',+$', '') = '' THEN ['']
+              ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS f
+  FROM reading_lines
+), feed_fields AS (
+  SELECT msg_id, arrived_at, line, len(f) >= 3 AS enough, f[1] AS f1, f[2] AS f2,
+         regexp_replace(f[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t3
+  FROM feed_split
+), feed_typed AS (
+  SELECT msg_id, arrived_at, line, enough, f1,
+         CASE WHEN regexp_full_match(f2, '[+-]?[0-9]+') THEN TRY_CAST(f2 AS BIGINT) END AS ts,
+         CASE WHEN regexp_full_match(t3, '[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)')
+              THEN TRY_CAST(t3 AS DOUBLE) END AS tv
+  FROM feed_fields
+), parsed AS (
+  SELECT msg_id, arrived_at, line, f1 AS sensor_id, ts AS ts_sec, tv AS temp
+  FROM feed_typed WHERE enough AND ts IS NOT NULL AND tv IS NOT NULL
+)
+"""
+
+READING_LINE_VALIDATION_SQL = (
+    "WITH "
+    + PARSED_FEED_SQL
+    + """
+SELECT msg_id, reason IS NULL AS ok,
+       CASE WHEN reason IS NULL THEN f1 END AS sensor_id,
+       CASE WHEN reason IS NULL THEN ts END AS ts_sec,
+       CASE WHEN reason IS NULL THEN tv END AS temp,
+       reason
+FROM (SELECT *, CASE WHEN NOT enough THEN 'too_few_fields'
+                     WHEN ts IS NULL THEN 'bad_timestamp'
+                     WHEN tv IS NULL THEN 'bad_temperature' END AS reason
+      FROM feed_typed)
+"""
+)
+
+SENSOR_ONE_KEY_SELECT_SQL = (
+    "WITH " + PARSED_FEED_SQL + "SELECT msg_id, sensor_id, temp FROM parsed WHERE length(line) > 20 AND sensor_id = 'sensor_1'"
+)
+
+# Largest event time of all earlier rows in arrival order, and the window end.
+_ROUTED_SQL = (
+    "WITH "
+    + PARSED_FEED_SQL
+    + """, marked AS (
+  SELECT *, max(ts_sec) OVER (ORDER BY arrived_at, msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m,
+         ts_sec - ((ts_sec % {w}) + {w}) % {w} + {w} AS e
+  FROM parsed
+)
+"""
+)
+
+LATE_READING_ROUTES_SQL = _ROUTED_SQL.format(w=15) + """
+SELECT msg_id, sensor_id, ts_sec, to_timestamp(e) AS window_end,
+       CASE WHEN m IS NULL OR m - e < 3 THEN 'on_time' WHEN m - e < 63 THEN 'allowed' ELSE 'late' END AS route
+FROM marked
+"""
+
+_MIN_LAST_SQL = """
+SELECT sensor_id, to_timestamp(e) AS window_end,
+       CASE WHEN bool_or(isnan(temp)) THEN 'NaN'::DOUBLE ELSE min(temp) END AS min_temp,
+       max(CASE WHEN last_rank = 1 THEN ts_sec END) AS last_ts_sec
+FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id, e ORDER BY arrived_at DESC, msg_id DESC) AS last_rank
+      FROM kept)
+GROUP BY sensor_id, e
+"""
+
+SENSOR_WINDOW_MIN_LAST_LATENESS_SQL = (
+    _ROUTED_SQL.format(w=15) + ", kept AS (SELECT * FROM marked WHERE m IS NULL OR m - e < 63)" + _MIN_LAST_SQL
+)
+
+ASCENDING_WATERMARK_WINDOWS_SQL = (
+    _ROUTED_SQL.format(w=15) + ", kept AS (SELECT * FROM marked WHERE m IS NULL OR m < e)" + _MIN_LAST_SQL
+)
+
+_COUNT_AVG_SQL = """
+SELECT sensor_id, to_timestamp(e) AS window_end, count(*) AS cnt, avg(temp) AS avg_temp
+FROM kept GROUP BY sensor_id, e
+"""
+
+TUMBLING_COUNT_AVG_SQL = (
+    _ROUTED_SQL.format(w=10) + ", kept AS (SELECT * FROM marked WHERE m IS NULL OR m - e < 1)" + _COUNT_AVG_SQL
+)
+
+WINDOW_COUNT_AVG_TO_DB_SQL = (
+    _ROUTED_SQL.format(w=10) + ", kept AS (SELECT * FROM marked WHERE m IS NULL OR m - e < 63)" + _COUNT_AVG_SQL
+)
+
+TRAILING_COUNT_AVG_SQL = _ROUTED_SQL.format(w=10) + """
+SELECT msg_id, sensor_id, to_timestamp(ts_sec) AS ts,
+       count(*) OVER w AS cnt, avg(temp) OVER w AS avg_temp
+FROM marked WHERE m IS NULL OR ts_sec >= m - 1
+WINDOW w AS (PARTITION BY sensor_id ORDER BY ts_sec, msg_id ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+ARRIVAL_TIME_WINDOW_MIN_LAST_SQL = (
+    "WITH "
+    + PARSED_FEED_SQL
+    + """, kept AS (
+  SELECT *, epoch_us(arrived_at) - ((epoch_us(arrived_at) % 15000000) + 15000000) % 15000000 + 15000000 AS e_us
+  FROM parsed
+)
+SELECT sensor_id, make_timestamptz(e_us) AS window_end,
+       CASE WHEN bool_or(isnan(temp)) THEN 'NaN'::DOUBLE ELSE min(temp) END AS min_temp,
+       max(CASE WHEN last_rank = 1 THEN ts_sec END) AS last_ts_sec
+FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id, e_us ORDER BY arrived_at DESC, msg_id DESC) AS last_rank
+      FROM kept)
+GROUP BY sensor_id, e_us
+"""
+)
+
+SENSOR_JUMP_ALERT_STREAM_SQL = (
+    "WITH "
+    + PARSED_FEED_SQL
+    + """
+SELECT msg_id, sensor_id, prev_temp, temp FROM (
+  SELECT msg_id, sensor_id, temp,
+         lag(temp) OVER (PARTITION BY sensor_id ORDER BY arrived_at, msg_id) AS prev_temp
+  FROM parsed WHERE length(line) > 20 AND NOT isnan(temp)
+) WHERE prev_temp IS NOT NULL AND abs(temp - prev_temp) > 10
+"""
+)
+
+SENSOR_ID_LATERAL_SPLIT_SQL = (
+    "WITH "
+    + PARSED_FEED_SQL
+    + """, parts AS (
+  SELECT msg_id, sensor_id,
+         CASE WHEN sensor_id = '' THEN ['']
+              WHEN rtrim(sensor_id, '_') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(sensor_id, '_'), '_') END AS p
+  FROM parsed
+)
+SELECT msg_id, sensor_id, CAST(generate_subscripts(p, 1) - 1 AS INTEGER) AS pos, unnest(p) AS word,
+       CAST(length(unnest(p)) AS INTEGER) AS length
+FROM parts
+"""
+)
+
+SENSOR_THRESHOLD_SIDE_OUTPUT_SQL = (
+    "WITH "
+    + PARSED_FEED_SQL
+    + """
+SELECT msg_id, sensor_id, ts_sec, temp,
+       CASE WHEN temp > 30 AND NOT isnan(temp) THEN 'main' ELSE 'side' END AS route
+FROM parsed WHERE length(line) > 20
+"""
+)
+
+WINDOW_MIN_EMISSIONS_SQL = _ROUTED_SQL.format(w=15) + """, routed AS (
+  SELECT *, CASE WHEN m IS NULL OR m - e < 3 THEN 'on_time' WHEN m - e < 63 THEN 'allowed' ELSE 'late' END AS route
+  FROM marked
+), firsts AS (
+  SELECT sensor_id, e, 1 AS seq,
+         CASE WHEN bool_or(isnan(temp)) THEN 'NaN'::DOUBLE ELSE min(temp) END AS min_temp,
+         max(CASE WHEN last_rank = 1 THEN ts_sec END) AS last_ts_sec
+  FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id, e ORDER BY arrived_at DESC, msg_id DESC) AS last_rank
+        FROM routed WHERE route = 'on_time')
+  GROUP BY sensor_id, e
+), running AS (
+  SELECT sensor_id, e, route, ts_sec,
+         CASE WHEN bool_or(isnan(temp)) OVER w THEN 'NaN'::DOUBLE ELSE min(temp) OVER w END AS min_temp,
+         sum(CASE WHEN route = 'allowed' THEN 1 ELSE 0 END) OVER w AS nth
+  FROM routed WHERE route <> 'late'
+  WINDOW w AS (PARTITION BY sensor_id, e ORDER BY arrived_at, msg_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT sensor_id, to_timestamp(e) AS window_end, seq, min_temp, last_ts_sec FROM firsts
+UNION ALL
+SELECT r.sensor_id, to_timestamp(r.e), CAST(r.nth + CASE WHEN f.seq IS NULL THEN 0 ELSE 1 END AS INTEGER), r.min_temp, r.ts_sec
+FROM running r LEFT JOIN firsts f ON r.sensor_id = f.sensor_id AND r.e = f.e
+WHERE r.route = 'allowed'
+"""
+
+
+def reference_sql() -> dict[str, str]:
+    return {
+        "reading_line_validation": READING_LINE_VALIDATION_SQL,
+        "sensor_one_key_select": SENSOR_ONE_KEY_SELECT_SQL,
+        "late_reading_routes": LATE_READING_ROUTES_SQL,
+        "sensor_window_min_last_lateness": SENSOR_WINDOW_MIN_LAST_LATENESS_SQL,
+        "ascending_watermark_windows": ASCENDING_WATERMARK_WINDOWS_SQL,
+        "tumbling_count_avg": TUMBLING_COUNT_AVG_SQL,
+        "window_count_avg_to_db": WINDOW_COUNT_AVG_TO_DB_SQL,
+        "trailing_count_avg": TRAILING_COUNT_AVG_SQL,
+        "arrival_time_window_min_last": ARRIVAL_TIME_WINDOW_MIN_LAST_SQL,
+        "sensor_jump_alert_stream": SENSOR_JUMP_ALERT_STREAM_SQL,
+        "sensor_id_lateral_split": SENSOR_ID_LATERAL_SPLIT_SQL,
+        "sensor_threshold_side_output": SENSOR_THRESHOLD_SIDE_OUTPUT_SQL,
+        "window_min_emissions": WINDOW_MIN_EMISSIONS_SQL,
+    }

@@ -41,7 +41,7 @@ GROUP BY word
 
 RUNNING_WORD_COUNT_SQL = """
 WITH toks AS (
-  SELECT line_id, list_filter(string_split(line, ' '), x -> x <> '') AS ws FROM text_lines
+  SELECT line_id, list_filter(string_split(line, ' '), lambda x: x <> '') AS ws FROM text_lines
 ), occ AS (
   SELECT line_id, CAST(generate_subscripts(ws, 1) - 1 AS INTEGER) AS pos, unnest(ws) AS word FROM toks
 )

@@ -52,9 +52,24 @@ def read_stream_table(
     columns: Sequence[str] | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The table ``name`` as a stream of its files (new files become new rows)."""
+    """The table ``name`` as a stream: each new file of the table becomes new rows.
+
+    The stream watches ``data_dir`` and takes the files named like the table
+    (``name.parquet``), so tables can be appended to by dropping files in.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if _is_local_file(path):
+        # A one-file table: watch its folder, taking only this table's file.
+        df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    else:
+        df = reader.parquet(path)
     return df.select(*columns) if columns else df
+
+
+def _is_local_file(path: str) -> bool:
+    import os
+
+    return "://" not in path and os.path.isfile(path)
