@@ -93,7 +93,8 @@ def top2_changes(
         chunk_col,
         [Running("_r1", "max", value), Running("_r1p", "max", value, include_current=False)],
     )
-    d = d.withColumn("_y", F.least(F.col(value), F.col("_r1p")))
+    # least() skips nulls, so guard the first row: it has no earlier maximum.
+    d = d.withColumn("_y", F.when(F.col("_r1p").isNotNull(), F.least(F.col(value), F.col("_r1p"))))
     d = running_aggregates(
         d, [key], o, chunk_col, [Running("_r2", "max", "_y"), Running("_r2p", "max", "_y", include_current=False)]
     )

@@ -26,7 +26,7 @@ from keyflow.sinks.files import EXACT_CSV_OPTIONS, EXACT_CSV_READ_OPTIONS, write
 from keyflow.sources.tables import READINGS_CSV_SCHEMA, read_stream_table, read_table
 from keyflow.sources.topics import FolderTopic, require_distinct
 from keyflow.streaming import processors
-from keyflow.streaming.run import run_available, use_rocksdb_state
+from keyflow.streaming.run import run_available, run_with_timers, use_rocksdb_state
 
 ARRIVAL = ["arrived_at", "msg_id"]
 
@@ -261,7 +261,7 @@ def sensor_sustained_rise_alerts(
     func, schema, state = processors.sustained_rise_processing_time("sensor_id", ARRIVAL, "temp", duration_sec * 1000)
     fired = parsed.groupBy("sensor_id").applyInPandasWithState(func, schema, state, "append", "ProcessingTimeTimeout")
     writer = fired.writeStream.format("parquet").option("path", f"{out}/alerts").outputMode("append")
-    run_available(writer, f"{out}/checkpoint")
+    run_with_timers(writer, f"{out}/checkpoint", settle_s=duration_sec + 2)
     back = spark.read.schema(schema).parquet(f"{out}/alerts")
     return back.select(
         "sensor_id",

@@ -182,7 +182,7 @@ def sustained_rise_processing_time(key: str, order: Sequence[str], value: str, d
             last = x
         state.update((last, deadline, armed))
         if deadline is not None:
-            state.setTimeoutTimestamp(int(deadline))
+            state.setTimeoutDuration(max(1, int(deadline - now)))
         if fired:
             yield pd.DataFrame(
                 {key: [k[0]] * len(fired), "armed_at_ms": [a for a, _ in fired], "fired_at_ms": [d for _, d in fired]}

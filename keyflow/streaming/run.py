@@ -36,3 +36,37 @@ def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float =
         raise RuntimeError(f"streaming query failed: {err}")
     if not finished:
         raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
+
+
+def run_with_timers(
+    writer: DataStreamWriter, checkpoint: str, settle_s: float, interval: str = "1 second", timeout_s: float = 900.0
+) -> None:
+    """Run a query whose state has processing-time timeouts, then stop it.
+
+    Such a query always has possible work (a timer may come due), so it never
+    stops by itself. This waits until the input is consumed (a micro-batch
+    that read rows, then one that read none), keeps the query running for
+    ``settle_s`` seconds so pending timers fire, and stops it.
+    """
+    import time
+
+    query = writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
+    start = time.time()
+    try:
+        seen_rows = drained = False
+        while not drained and query.isActive and time.time() - start < timeout_s:
+            time.sleep(0.5)
+            for p in query.recentProgress:
+                if p["numInputRows"] > 0:
+                    seen_rows = True
+                elif seen_rows or time.time() - start > 30:
+                    drained = True
+        settle_until = time.time() + settle_s
+        while query.isActive and time.time() < settle_until:
+            time.sleep(0.5)
+    finally:
+        if query.isActive:
+            query.stop()
+    err = query.exception()
+    if err is not None:
+        raise RuntimeError(f"streaming query failed: {err}")
