@@ -84,9 +84,11 @@ def register_split_parts(spark: SparkSession, name: str = "split_parts") -> str:
 
 @pandas_udf("double")
 def mean_udf(v: pd.Series) -> float:
-    """Mean of the non-null values of a group (NaN when any is NaN)."""
-    x = v.dropna() if v.dtype == object else v[~v.isna() | np.isnan(v.to_numpy(dtype="float64"))]
-    x = x.to_numpy(dtype="float64")
+    """Mean of a group's values, NaN when any is NaN.
+
+    Arrow hands nulls to pandas as NaN, so drop null values before applying it.
+    """
+    x = v.to_numpy(dtype="float64")
     return float(x.sum() / len(x)) if len(x) else None
 
 

@@ -73,13 +73,13 @@ def order_buckets(df: DataFrame, value: Column, target_rows: int = DEFAULT_TARGE
     """An order-monotone bucket of ``value`` with about ``target_rows`` rows each.
 
     Runs one small aggregate over ``value`` to size the buckets: the count and
-    the 0.1% and 99.9% percentiles, so a few wild values (a clock decades off)
+    the 1% and 99% percentiles, so a few wild values (a clock decades off)
     cannot stretch the width; they simply land in buckets of their own. Equal
     values always share a bucket, so ties in the order never straddle chunks.
     """
     v = value.cast("double")
     stats = df.agg(
-        F.percentile_approx(v, [0.001, 0.999], 1000).alias("q"),
+        F.percentile_approx(v, [0.01, 0.99], 10_000).alias("q"),
         F.count(v).alias("n"),
     ).first()
     q, n = stats["q"], stats["n"]
@@ -87,7 +87,8 @@ def order_buckets(df: DataFrame, value: Column, target_rows: int = DEFAULT_TARGE
         return F.lit(0).cast("bigint")
     lo, hi = float(q[0]), float(q[1])
     span = max(hi - lo, 0.0) + 1.0
-    width = max(1.0, math.ceil(span * target_rows / n))
+    # 98% of the rows lie in [lo, hi].
+    width = max(1.0, math.ceil(span * target_rows / (0.98 * n)))
     return F.floor(_clamp((v - F.lit(lo)) / F.lit(width))).cast("bigint")
 
 
@@ -124,7 +125,8 @@ def running_aggregates(
     """Add one column per spec holding its running value in ``order`` per key.
 
     ``chunk_col`` must already be a column of ``df`` and must not decrease
-    along ``order`` within a key. With ``descending`` the scan runs backwards
+    along ``order`` within a key. Key columns must not be null (drop such rows
+    first): the carry is joined back on plain key equality. With ``descending`` the scan runs backwards
     (from the last row of the order), which gives "over the rows after this
     one" values while keeping the same partitioning.
     """
@@ -173,7 +175,7 @@ def previous_values(
     For ``j`` in ``1..depth`` a struct column ``{prefix}{j}`` holds ``values``
     of the j-th previous row, or is null when the key has fewer earlier rows.
     A null struct therefore means "no such row", while a struct with null
-    fields is a row whose values are null.
+    fields is a row whose values are null. Key columns must not be null.
     """
     part = [*keys, chunk_col]
     w = Window.partitionBy(*part).orderBy(*order)
