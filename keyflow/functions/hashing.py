@@ -4,10 +4,12 @@ For a string of UTF-16 code units ``u_0 .. u_(n-1)``:
 ``h = sum(u_i * 31^(n-1-i)) mod 2^32``. The scaled form is
 ``(h * factor - 10000) mod 2^32`` read as a signed 32-bit integer.
 
-The expression walks the UTF-16 code units with ``aggregate`` over the hex
-digits of ``encode(s, 'UTF-16BE')``, keeping the accumulator in 64-bit
-arithmetic reduced modulo 2^32, so it runs in the JVM without a Python worker.
-Spark's own ``hash`` is Murmur3 and gives other values.
+``String.hashCode`` implements exactly this sum, so the fast path asks the JVM
+for it through SQL ``java_method``. A portable form walks the UTF-16 code
+units with ``aggregate`` over the hex digits of ``encode(s, 'UTF-16BE')``,
+keeping the accumulator in 64-bit arithmetic reduced modulo 2^32. Both run in
+the JVM without a Python worker. Spark's own ``hash`` is Murmur3 and gives
+other values.
 """
 
 from __future__ import annotations
@@ -42,13 +44,29 @@ def utf16_hash_unsigned(s: Column) -> Column:
     return F.when(s.isNull(), F.lit(None).cast("bigint")).when(n_units == 0, F.lit(0).cast("bigint")).otherwise(h)
 
 
+def jvm_string_hash(s: Column) -> Column:
+    """``String.hashCode`` computed by the JVM itself, through SQL ``java_method``.
+
+    This is the fast path: one static call per row instead of a per-character
+    lambda. It equals :func:`utf16_hash_unsigned` read as a signed int.
+    """
+    return F.when(s.isNotNull(), F.call_function("java_method", F.lit("java.util.Objects"), F.lit("hashCode"), s).cast("int"))
+
+
 def string_hash(s: Column) -> Column:
     """Java ``String.hashCode`` of ``s`` as a signed int."""
-    return _to_signed32(utf16_hash_unsigned(s))
+    return jvm_string_hash(s)
 
 
 def scaled_string_hash(s: Column, factor: int = DEFAULT_FACTOR) -> Column:
     """``(hashCode(s) * factor - 10000)`` in wrapping 32-bit arithmetic."""
+    h = F.pmod(jvm_string_hash(s).cast("bigint"), F.lit(TWO_32))
+    scaled = F.pmod(h * F.lit(factor % TWO_32) - HASH_OFFSET, F.lit(TWO_32))
+    return _to_signed32(scaled)
+
+
+def scaled_string_hash_portable(s: Column, factor: int = DEFAULT_FACTOR) -> Column:
+    """The same value from plain SQL expressions, for engines that disallow ``java_method``."""
     h = utf16_hash_unsigned(s)
     scaled = F.pmod(h * F.lit(factor % TWO_32) - HASH_OFFSET, F.lit(TWO_32))
     return _to_signed32(scaled)
@@ -57,14 +75,9 @@ def scaled_string_hash(s: Column, factor: int = DEFAULT_FACTOR) -> Column:
 def scaled_hash_sql_body(factor: int = DEFAULT_FACTOR) -> str:
     """The scaled hash of a STRING parameter ``s`` as a Spark SQL expression."""
     f = factor % TWO_32
-    hx = "hex(encode(s, 'UTF-16BE'))"
-    h = (
-        f"CASE WHEN length({hx}) = 0 THEN CAST(0 AS BIGINT) ELSE "
-        f"aggregate(sequence(0, CAST(length({hx}) / 4 - 1 AS INT)), CAST(0 AS BIGINT), "
-        f"(acc, i) -> pmod(acc * 31 + CAST(conv(substring({hx}, i * 4 + 1, 4), 16, 10) AS BIGINT), {TWO_32})) END"
-    )
+    h = f"pmod(CAST(java_method('java.util.Objects', 'hashCode', s) AS BIGINT), {TWO_32})"
     m = f"pmod(({h}) * {f} - {HASH_OFFSET}, {TWO_32})"
-    return f"CAST(CASE WHEN {m} >= {TWO_31} THEN {m} - {TWO_32} ELSE {m} END AS INT)"
+    return f"CASE WHEN s IS NULL THEN NULL ELSE CAST(CASE WHEN {m} >= {TWO_31} THEN {m} - {TWO_32} ELSE {m} END AS INT) END"
 
 
 def register_scaled_hash_sql(spark: SparkSession, name: str = "scaled_hash", factor: int = DEFAULT_FACTOR) -> str:

@@ -147,6 +147,11 @@ def parse_readings(
             ),
         )
         return st.select(*keep, F.col("_f1").alias("sensor_id"), F.col("_ts").alias("ts_sec"), F.col("_temp").alias("temp"))
-    return st.where(~F.col("_short") & F.col("_ts").isNotNull() & F.col("_temp").isNotNull()).select(
-        *keep, F.col("_f1").alias("sensor_id"), F.col("_ts").alias("ts_sec"), F.col("_temp").alias("temp")
-    )
+    # Keep good lines with a generator over a zero- or one-element array rather
+    # than a filter: a filter would be pushed below the parsing stages and
+    # re-evaluate every regular expression inside its condition.
+    good = F.when(
+        F.col("_reason").isNull(),
+        F.array(F.struct(F.col("_f1").alias("sensor_id"), F.col("_ts").alias("ts_sec"), F.col("_temp").alias("temp"))),
+    ).otherwise(F.array().cast("array<struct<sensor_id:string,ts_sec:bigint,temp:double>>"))
+    return st.select(*keep, F.inline(good))

@@ -26,14 +26,16 @@ def with_chunk(
     chunk_col: str = "_chunk",
     target_rows: int = DEFAULT_TARGET_ROWS,
     width: int | None = None,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``chunk_col``, an order-monotone bucket of ``order_value``.
 
     With ``width`` the buckets are fixed ranges of the order value; otherwise
-    the width is sized from the data to about ``target_rows`` rows per bucket.
+    the width is sized from the data (or from ``sizing``, a cheaper frame
+    with the same column) to about ``target_rows`` rows per bucket.
     """
     if width is not None:
         bucket = fixed_buckets(order_value, width)
     else:
-        bucket = order_buckets(df, order_value, target_rows)
+        bucket = order_buckets(df, order_value, target_rows, sizing)
     return df.withColumn(chunk_col, bucket)

@@ -69,16 +69,21 @@ class Running:
         return F.col(self.column) if isinstance(self.column, str) else self.column
 
 
-def order_buckets(df: DataFrame, value: Column, target_rows: int = DEFAULT_TARGET_ROWS) -> Column:
+def order_buckets(
+    df: DataFrame, value: Column, target_rows: int = DEFAULT_TARGET_ROWS, sizing: DataFrame | None = None
+) -> Column:
     """An order-monotone bucket of ``value`` with about ``target_rows`` rows each.
 
     Runs one small aggregate over ``value`` to size the buckets: the count and
     the 1% and 99% percentiles, so a few wild values (a clock decades off)
     cannot stretch the width; they simply land in buckets of their own. Equal
     values always share a bucket, so ties in the order never straddle chunks.
+    ``sizing`` is an optional cheaper frame holding the same order column (for
+    example the raw input read with only that column) to take the statistics
+    from; the buckets stay correct with any sizing, only their size varies.
     """
     v = value.cast("double")
-    stats = df.agg(
+    stats = (sizing if sizing is not None else df).agg(
         F.percentile_approx(v, [0.01, 0.99], 10_000).alias("q"),
         F.count(v).alias("n"),
     ).first()

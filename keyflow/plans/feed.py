@@ -41,7 +41,20 @@ def parsed_feed(
 ) -> DataFrame:
     """Parsed readings ``(*keep, sensor_id, ts_sec, temp)``; bad lines dropped."""
     cols = tuple(dict.fromkeys([*keep, "line"]))
-    return parse_readings(feed(spark, data_dir, cols), keep=tuple(keep), min_length=min_length)
+    return parse_readings(spread(feed(spark, data_dir, cols)), keep=tuple(keep), min_length=min_length)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer splits than that.
+
+    Parsing lines is CPU work. A feed stored in a few large row groups scans
+    as a few tasks; a round-robin repartition then lets every core parse. On
+    inputs with enough splits (the normal case at scale) it does nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 # ---------------------------------------------------------------- projections
@@ -136,7 +149,7 @@ def _re(s: str) -> str:
 
 def reading_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line with ``ok``, its typed values or the reason it is bad."""
-    return validate_lines(feed(spark, data_dir, ("msg_id", "line")), keep=("msg_id",))
+    return validate_lines(spread(feed(spark, data_dir, ("msg_id", "line"))), keep=("msg_id",))
 
 
 # ---------------------------------------------------------------- event time
@@ -153,7 +166,9 @@ def late_reading_routes(
     """Every parsed reading tagged on_time, allowed or late for its window."""
     use_utc(spark)
     df = parsed_feed(spark, data_dir)
-    routed = lateness.route_late_rows(df, window_sec, delay_sec, lateness_sec, target_rows=target_rows)
+    routed = lateness.route_late_rows(
+        df, window_sec, delay_sec, lateness_sec, target_rows=target_rows, sizing=_arrivals(spark, data_dir)
+    )
     return routed.select(
         "msg_id", "sensor_id", "ts_sec", F.timestamp_seconds("window_end_sec").alias("window_end"), "route"
     )
@@ -173,7 +188,8 @@ def sensor_window_min_last_lateness(
     """
     use_utc(spark)
     routed = lateness.route_late_rows(
-        parsed_feed(spark, data_dir), window_sec, delay_sec, lateness_sec, target_rows=target_rows
+        parsed_feed(spark, data_dir), window_sec, delay_sec, lateness_sec, target_rows=target_rows,
+        sizing=_arrivals(spark, data_dir),
     )
     accepted = routed.where(F.col("route") != lateness.LATE)
     out = lateness.window_min_last(accepted, ["sensor_id"], F.col("window_end_sec"))
@@ -191,7 +207,8 @@ def window_min_emissions(
     """Every result of the minimum-and-last window job, first firing and corrections."""
     use_utc(spark)
     routed = lateness.route_late_rows(
-        parsed_feed(spark, data_dir), window_sec, delay_sec, lateness_sec, target_rows=target_rows
+        parsed_feed(spark, data_dir), window_sec, delay_sec, lateness_sec, target_rows=target_rows,
+        sizing=_arrivals(spark, data_dir),
     )
     out = lateness.window_emissions(routed, ["sensor_id"])
     return out.select(
@@ -214,7 +231,9 @@ def ascending_watermark_windows(
     use_utc(spark)
     df = parsed_feed(spark, data_dir)
     wend = tumbling_end(F.col("ts_sec"), window_sec)
-    kept = lateness.drop_behind_watermark(df, F.col("max_before") >= wend, target_rows=target_rows)
+    kept = lateness.drop_behind_watermark(
+        df, F.col("max_before") >= wend, target_rows=target_rows, sizing=_arrivals(spark, data_dir)
+    )
     out = lateness.window_min_last(kept, ["sensor_id"], tumbling_end(F.col("ts_sec"), window_sec))
     return out.select("sensor_id", F.timestamp_seconds("_wend").alias("window_end"), "min_temp", "last_ts_sec")
 
@@ -236,7 +255,8 @@ def tumbling_count_avg(
     df = parsed_feed(spark, data_dir)
     wend = tumbling_end(F.col("ts_sec"), window_sec)
     kept = lateness.drop_behind_watermark(
-        df, (F.col("max_before") - wend) >= delay_sec + lateness_sec, target_rows=target_rows
+        df, (F.col("max_before") - wend) >= delay_sec + lateness_sec, target_rows=target_rows,
+        sizing=_arrivals(spark, data_dir),
     )
     out = lateness.window_count_avg(kept, ["sensor_id"], tumbling_end(F.col("ts_sec"), window_sec))
     return out.select("sensor_id", F.timestamp_seconds("_wend").alias("window_end"), "cnt", "avg_temp")
@@ -278,9 +298,10 @@ def trailing_count_avg(
     use_utc(spark)
     df = parsed_feed(spark, data_dir)
     kept = lateness.drop_behind_watermark(
-        df, F.col("ts_sec") < F.col("max_before") - delay_sec, target_rows=target_rows
+        df, F.col("ts_sec") < F.col("max_before") - delay_sec, target_rows=target_rows,
+        sizing=_arrivals(spark, data_dir),
     )
-    kept = with_chunk(kept, F.col("ts_sec"), "_chunk", target_rows)
+    kept = with_chunk(kept, F.col("ts_sec"), "_chunk", target_rows, sizing=_event_times(spark, data_dir))
     out = windows.trailing_count_avg(kept, "sensor_id", ["ts_sec", "msg_id"], "_chunk", "temp", preceding)
     return out.select("msg_id", "sensor_id", F.timestamp_seconds("ts_sec").alias("ts"), "cnt", "avg_temp")
 
@@ -288,8 +309,19 @@ def trailing_count_avg(
 # ---------------------------------------------------------------- keyed state
 
 
-def _arrival_chunked(df: DataFrame, target_rows: int) -> DataFrame:
-    return with_chunk(df, arrival_micros("arrived_at"), "_chunk", target_rows)
+def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival times alone: a cheap frame to size arrival-order chunks from."""
+    return feed(spark, data_dir, ("arrived_at",))
+
+
+def _event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event times cut roughly from the raw lines: a cheap frame to size event-time chunks."""
+    raw = feed(spark, data_dir, ("line",))
+    return raw.select(F.get(F.split("line", ","), 1).try_cast("bigint").alias("ts_sec"))
+
+
+def _arrival_chunked(df: DataFrame, target_rows: int, sizing: DataFrame | None = None) -> DataFrame:
+    return with_chunk(df, arrival_micros("arrived_at"), "_chunk", target_rows, sizing=sizing)
 
 
 def jump_alerts_in_arrival_order(
@@ -301,14 +333,14 @@ def jump_alerts_in_arrival_order(
 ) -> DataFrame:
     """``(msg_id, sensor_id, prev_temp, temp)`` for consecutive readings jumping by more than ``threshold``."""
     df = parsed_feed(spark, data_dir, min_length=min_length)
-    df = _arrival_chunked(alerts.usable(df, "sensor_id", "temp"), target_rows)
+    df = _arrival_chunked(alerts.usable(df, "sensor_id", "temp"), target_rows, _arrivals(spark, data_dir))
     out = alerts.jump_alerts(df, "sensor_id", list(ARRIVAL_ORDER), "_chunk", "temp", threshold)
     return out.select("msg_id", "sensor_id", "prev_temp", "temp")
 
 
 def avg_temp_changes(spark: SparkSession, data_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Running mean temperature per sensor as a retract change log."""
-    df = _arrival_chunked(parsed_feed(spark, data_dir), target_rows)
+    df = _arrival_chunked(parsed_feed(spark, data_dir), target_rows, _arrivals(spark, data_dir))
     out = changelog.avg_changes(df.where(F.col("sensor_id").isNotNull()), "sensor_id", list(ARRIVAL_ORDER), "_chunk", "msg_id")
     return out.select("sensor_id", "msg_id", "is_add", "avg_temp")
 
@@ -316,7 +348,7 @@ def avg_temp_changes(spark: SparkSession, data_dir: str, target_rows: int = DEFA
 def top2_temp_changes(spark: SparkSession, data_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Running top two temperatures per sensor as a retract change log of (rank, temp)."""
     df = alerts.usable(parsed_feed(spark, data_dir), "sensor_id", "temp")
-    df = _arrival_chunked(df, target_rows)
+    df = _arrival_chunked(df, target_rows, _arrivals(spark, data_dir))
     out = changelog.top2_changes(df, "sensor_id", list(ARRIVAL_ORDER), "_chunk", "msg_id")
     return out.select("sensor_id", "msg_id", "is_add", F.col("rank").cast("int").alias("rank"), "temp")
 
@@ -332,7 +364,7 @@ def sustained_rise_alerts_arrival_clock(
     use_utc(spark)
     df = alerts.usable(parsed_feed(spark, data_dir, min_length=20), "sensor_id", "temp")
     df = df.withColumn("_clock", arrival_micros("arrived_at"))
-    df = with_chunk(df, F.col("_clock"), "_chunk", target_rows)
+    df = with_chunk(df, F.col("_clock"), "_chunk", target_rows, sizing=_arrivals(spark, data_dir).select(arrival_micros("arrived_at").alias("_clock")))
     fired = alerts.sustained_rise_alerts(
         df, "sensor_id", ["_clock", "msg_id"], "_chunk", "_clock", duration_sec * 1_000_000, "temp", initial
     )
