@@ -57,11 +57,11 @@ def register_scaled_hash_udf(spark: SparkSession, name: str = "scaled_hash_udf",
     return name
 
 
-@udtf(returnType="pos int, word string, length int")
 class SplitParts:
     """Every part of a string split at a separator, with its position and length.
 
     Empty parts at the end are dropped; the empty string gives one empty part.
+    Wrap it with :func:`split_parts_udtf` to use it.
     """
 
     def eval(self, s: str, sep: str = "_"):
@@ -76,24 +76,33 @@ class SplitParts:
             yield i, p, len(p)
 
 
+def split_parts_udtf():
+    """:class:`SplitParts` as a Python UDTF returning ``(pos, word, length)``."""
+    return udtf(SplitParts, returnType="pos int, word string, length int")
+
+
 def register_split_parts(spark: SparkSession, name: str = "split_parts") -> str:
-    """Register :class:`SplitParts` for SQL, e.g. ``FROM t, LATERAL split_parts(t.id, '_')``."""
-    spark.udtf.register(name, SplitParts)
+    """Register the UDTF for SQL, e.g. ``FROM t, LATERAL split_parts(t.id, '_')``."""
+    spark.udtf.register(name, split_parts_udtf())
     return name
 
 
-@pandas_udf("double")
-def mean_udf(v: pd.Series) -> float:
-    """Mean of a group's values, NaN when any is NaN.
-
-    Arrow hands nulls to pandas as NaN, so drop null values before applying it.
-    """
+def _mean(v: pd.Series) -> float:
     x = v.to_numpy(dtype="float64")
     return float(x.sum() / len(x)) if len(x) else None
 
 
+def mean_udf():
+    """A grouped-aggregate pandas UDF: mean of a group's values.
+
+    Arrow hands nulls to pandas as NaN and Spark reads a NaN result back as
+    null, so drop null and NaN values before applying it.
+    """
+    return pandas_udf(_mean, "double")
+
+
 def register_mean_udf(spark: SparkSession, name: str = "mean_udf") -> str:
-    spark.udf.register(name, mean_udf)
+    spark.udf.register(name, mean_udf())
     return name
 
 

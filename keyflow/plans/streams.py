@@ -422,7 +422,10 @@ def _changelog_stream(spark: SparkSession, data_dir: str, job: str, factory, out
     changes = parsed.groupBy("sensor_id").applyInPandasWithState(func, schema, state, "append", "NoTimeout")
     writer = changes.writeStream.format("parquet").option("path", f"{out}/changes").outputMode("append")
     run_available(writer, f"{out}/checkpoint")
-    return spark.read.schema(schema).parquet(f"{out}/changes")
+    back = spark.read.schema(schema).parquet(f"{out}/changes")
+    if "avg_is_nan" in back.columns:
+        back = processors.restore_nan(back, "avg_temp", "avg_is_nan")
+    return back
 
 
 def avg_temp_retract_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# CSV writer options that keep values exactly: no trimming of surrounding
-# spaces, quoted empty strings (so they differ from nulls, written as nothing).
+# CSV options that keep values exactly: no trimming of surrounding spaces,
+# empty strings written as "" and nulls as the usual \N marker, so the two
+# stay apart when the files are read back.
+NULL_MARKER = "\\N"
 EXACT_CSV_OPTIONS = {
     "header": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "nanValue": "NaN",
     "escape": '"',
     "lineSep": "\n",
@@ -22,7 +24,7 @@ EXACT_CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "nanValue": "NaN",
     "escape": '"',
     "mode": "FAILFAST",

@@ -77,8 +77,12 @@ def jump_alerts(key: str, order: Sequence[str], row_id: str, value: str, thresho
 
 
 def avg_changes(key: str, order: Sequence[str], row_id: str, value: str):
-    """Running mean per key as a retract log; an unchanged mean emits nothing."""
-    out_schema = f"{key} string, {row_id} long, is_add boolean, avg_{value} double"
+    """Running mean per key as a retract log; an unchanged mean emits nothing.
+
+    Spark turns pandas NaN into null on the way back, so a NaN mean is also
+    flagged in ``avg_is_nan``; :func:`restore_nan` puts the NaN back.
+    """
+    out_schema = f"{key} string, {row_id} long, is_add boolean, avg_{value} double, avg_is_nan boolean"
     state_schema = "s double, n long"
 
     def func(k, pdfs, state):
@@ -100,12 +104,20 @@ def avg_changes(key: str, order: Sequence[str], row_id: str, value: str):
                 row_id: pd.Series(ids, dtype="int64"),
                 "is_add": pd.Series(flags, dtype=bool),
                 f"avg_{value}": pd.Series(means, dtype="float64"),
+                "avg_is_nan": pd.Series([bool(np.isnan(m)) for m in means], dtype=bool),
             }
         )
 
     return func, out_schema, state_schema
 
 
+def restore_nan(df, value_col: str, flag_col: str):
+    """Put NaN back where a pandas function flagged it, and drop the flag."""
+    from pyspark.sql import functions as F
+
+    return df.withColumn(value_col, F.when(F.col(flag_col), F.lit(float("nan"))).otherwise(F.col(value_col))).drop(flag_col)
+
+
 def top2_changes(key: str, order: Sequence[str], row_id: str, value: str):
     """Running top two per key as a retract log of ``(rank, value)`` rows."""
     out_schema = f"{key} string, {row_id} long, is_add boolean, rank int, {value} double"
