@@ -146,3 +146,15 @@ def test_word_count_stream_equals_batch(spark, small, tmp_path):
     stream = streams.word_count_line_stream(spark, small, str(tmp_path / "w"))
     batch = text_jobs.word_count_batch(spark, small, keep_empty=False)
     assert bag(stream.collect()) == bag(batch.collect())
+
+
+def test_text_and_csv_file_sources(spark, tmp_path):
+    from keyflow.sources.files import csv_table, text_lines
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.txt").write_text("sensor_1,1547718199,35.8\nsensor_6,1547718201,15.4\n", encoding="utf-8")
+    assert [r.value for r in text_lines(spark, str(folder)).collect()] == ["sensor_1,1547718199,35.8", "sensor_6,1547718201,15.4"]
+    table = csv_table(spark, str(folder), "sensor_id string, ts_sec bigint, temp double", view="sensor_csv")
+    assert spark.sql("SELECT sum(ts_sec) AS s FROM sensor_csv").first().s == 1547718199 + 1547718201
+    assert table.count() == 2
