@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.operators.routes import keep_rows
+
 # Field 2: optional sign and decimal digits, nothing else.
 TIMESTAMP_PATTERN = r"^[+-]?[0-9]+$"
 # Field 3: decimal number with optional exponent, NaN or Infinity, optional sign.
@@ -147,11 +149,5 @@ def parse_readings(
             ),
         )
         return st.select(*keep, F.col("_f1").alias("sensor_id"), F.col("_ts").alias("ts_sec"), F.col("_temp").alias("temp"))
-    # Keep good lines with a generator over a zero- or one-element array rather
-    # than a filter: a filter would be pushed below the parsing stages and
-    # re-evaluate every regular expression inside its condition.
-    good = F.when(
-        F.col("_reason").isNull(),
-        F.array(F.struct(F.col("_f1").alias("sensor_id"), F.col("_ts").alias("ts_sec"), F.col("_temp").alias("temp"))),
-    ).otherwise(F.array().cast("array<struct<sensor_id:string,ts_sec:bigint,temp:double>>"))
-    return st.select(*keep, F.inline(good))
+    st = st.select(*keep, F.col("_f1").alias("sensor_id"), F.col("_ts").alias("ts_sec"), F.col("_temp").alias("temp"), "_reason")
+    return keep_rows(st, F.col("_reason").isNull(), [*keep, "sensor_id", "ts_sec", "temp"])

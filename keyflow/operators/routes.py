@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 MAIN = "main"
 SIDE = "side"
@@ -43,3 +46,18 @@ def threshold_route(value: Column, threshold: float) -> Column:
 
 def with_threshold_route(df: DataFrame, value_col: str, threshold: float, route_col: str = "route") -> DataFrame:
     return df.withColumn(route_col, threshold_route(F.col(value_col), threshold))
+
+
+def keep_rows(df: DataFrame, condition: Column, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the rows where ``condition`` holds, without a Filter node.
+
+    The optimizer pushes a filter below projections and inlines their
+    expressions into its condition, which re-runs expensive parsing (regular
+    expressions, JSON) once more per reference. Emitting a zero- or
+    one-element array and exploding it keeps the rows where the condition
+    holds while every expression is evaluated once.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    row_type = df.select(row.alias("r")).schema["r"].dataType
+    kept = F.when(condition, F.array(row)).otherwise(F.array().cast(ArrayType(row_type)))
+    return df.select(F.inline(kept))

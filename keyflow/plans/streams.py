@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.codecs import csv_reading_message, csv_text_field, double_text
 from keyflow.functions.readings import parse_readings, validate_lines
-from keyflow.functions.records import decode_persons
+from keyflow.functions.records import decode_persons, only_ok
 from keyflow.functions.text import explode_tokens
 from keyflow.operators import routes
 from keyflow.plans.messages import MESSAGE_ORDER, PERSON_STORE
@@ -233,10 +233,9 @@ def reading_feed_to_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = _out(spark, "feed_table", out_dir)
     lines = _feed_stream(spark, data_dir, ("msg_id", "arrived_at", "line"))
     checked = validate_lines(lines, keep=("msg_id", "arrived_at", "line"))
-    good = checked.where("ok").select(
-        "msg_id", "arrived_at", "sensor_id", "ts_sec", "temp", F.to_date(F.timestamp_seconds("ts_sec")).alias("event_date")
-    )
-    bad = checked.where(~F.col("ok")).select("msg_id", "line", "reason")
+    good = routes.keep_rows(checked, F.col("ok"), ["msg_id", "arrived_at", "sensor_id", "ts_sec", "temp"])
+    good = good.withColumn("event_date", F.to_date(F.timestamp_seconds("ts_sec")))
+    bad = routes.keep_rows(checked, ~F.col("ok"), ["msg_id", "line", "reason"])
     table_w = good.writeStream.format("parquet").partitionBy("event_date").option("path", f"{out}/table")
     quarantine_w = bad.writeStream.format("parquet").option("path", f"{out}/quarantine")
     run_available(table_w.outputMode("append"), f"{out}/checkpoint_table")
@@ -296,7 +295,7 @@ def person_messages_to_search_index(
     """
     out = _out(spark, "person_index", out_dir)
     src = _person_stream(spark, data_dir, dedupe_within=None)
-    dec = decode_persons(src, keep=("kafka_partition", "kafka_offset")).where("ok")
+    dec = only_ok(decode_persons(src, keep=("kafka_partition", "kafka_offset")))
     # Every value is a string; the message coordinates ride along for tracing.
     docs = dec.select(
         F.col("kafka_partition").cast("string").alias("kafka_partition"),
@@ -329,7 +328,7 @@ def person_index_upsert(
     out = _out(spark, "person_upsert", out_dir)
     use_rocksdb_state(spark)
     src = _person_stream(spark, data_dir)
-    dec = decode_persons(src, keep=MESSAGE_ORDER).where(F.col("ok") & F.col("name").isNotNull())
+    dec = only_ok(decode_persons(src, keep=MESSAGE_ORDER)).where(F.col("name").isNotNull())
     transport = search_index.BulkFileTransport(f"{out}/index")
     send_docs = search_index.bulk_writer(transport, "person", ["name", "age", "sex"], "name", upsert=True, bulk_size=bulk_size)
 
@@ -363,7 +362,7 @@ def person_messages_to_db_table(spark: SparkSession, data_dir: str, out_dir: str
     if not jdbc.table_exists(spark, target):
         jdbc.create_from(read_table(spark, data_dir, PERSON_STORE, ["name", "age", "sex"]), target)
     src = _person_stream(spark, data_dir)
-    dec = decode_persons(src, keep=MESSAGE_ORDER).where("ok")
+    dec = only_ok(decode_persons(src, keep=MESSAGE_ORDER))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         order = F.struct(*[F.col(c) for c in MESSAGE_ORDER])

@@ -24,19 +24,60 @@ DEFAULT_BULK_SIZE = 10
 
 
 class BulkFileTransport:
-    """Stores bulk requests as NDJSON files under ``root/index``."""
+    """Stores bulk requests as NDJSON files under ``root/index``.
+
+    Files are written through ``pyarrow.fs``, so ``root`` may be a local path
+    or a shared-storage URI that every executor can reach. Each request is
+    written to a temporary name and moved into place, so a reader never sees
+    half a request, and a replayed batch replaces its own files.
+    """
 
     def __init__(self, root: str):
-        self.root = root
+        self.root = root.rstrip("/")
 
     def send(self, index: str, batch_id: int, partition: int, request_no: int, body: str) -> None:
-        folder = os.path.join(self.root, index)
-        os.makedirs(folder, exist_ok=True)
+        from pyarrow import fs as pafs
+
+        filesystem, base = pafs.FileSystem.from_uri(self.root if "://" in self.root else os.path.abspath(self.root))
+        folder = f"{base}/{index}"
+        filesystem.create_dir(folder, recursive=True)
         name = f"bulk-{batch_id:012d}-{partition:06d}-{request_no:09d}.ndjson"
-        tmp = os.path.join(folder, "." + name + ".tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(body)
-        os.replace(tmp, os.path.join(folder, name))
+        tmp = f"{folder}/.{name}.tmp"
+        with filesystem.open_output_stream(tmp) as out:
+            out.write(body.encode("utf-8"))
+        filesystem.move(tmp, f"{folder}/{name}")
+
+
+class HttpBulkTransport:
+    """Sends bulk requests to a search cluster's ``_bulk`` endpoint over HTTP.
+
+    ``endpoint`` is the cluster URL; ``headers`` may carry authentication.
+    Requests are retried on connection errors; a response reporting item
+    errors raises, so the micro-batch fails and is replayed.
+    """
+
+    def __init__(self, endpoint: str, headers: dict[str, str] | None = None, retries: int = 3, timeout_s: float = 30.0):
+        self.endpoint = endpoint.rstrip("/")
+        self.headers = {"Content-Type": "application/x-ndjson", **(headers or {})}
+        self.retries = retries
+        self.timeout_s = timeout_s
+
+    def send(self, index: str, batch_id: int, partition: int, request_no: int, body: str) -> None:
+        import time
+        import urllib.request
+
+        req = urllib.request.Request(f"{self.endpoint}/_bulk", data=body.encode("utf-8"), headers=self.headers, method="POST")
+        for attempt in range(self.retries):
+            try:
+                with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
+                    result = json.loads(resp.read().decode("utf-8"))
+                if result.get("errors"):
+                    raise RuntimeError(f"bulk request to {index} reported item errors")
+                return
+            except OSError:
+                if attempt == self.retries - 1:
+                    raise
+                time.sleep(2**attempt)
 
 
 def _bulk_lines(index: str, doc: dict, doc_id: str | None, upsert: bool) -> str:
@@ -50,7 +91,7 @@ def _bulk_lines(index: str, doc: dict, doc_id: str | None, upsert: bool) -> str:
 
 
 def bulk_writer(
-    transport: BulkFileTransport,
+    transport: BulkFileTransport | HttpBulkTransport,
     index: str,
     doc_columns: list[str],
     id_column: str | None = None,
