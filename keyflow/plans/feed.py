@@ -558,8 +558,51 @@ WHERE r.route = 'allowed'
 """
 
 
+EVENT_TIME_COLUMN_SQL = (
+    "WITH " + PARSED_FEED_SQL + "SELECT msg_id, sensor_id, ts_sec, temp, to_timestamp(ts_sec) AS rt FROM parsed"
+)
+
+READING_FEED_TABLE_SQL = (
+    "WITH "
+    + PARSED_FEED_SQL
+    + "SELECT msg_id, arrived_at, sensor_id, ts_sec, temp, CAST(to_timestamp(ts_sec) AS DATE) AS event_date FROM parsed"
+)
+
+# Running top two per sensor in arrival order; rank 2 is the running maximum
+# of min(temp, largest earlier temp).
+TOP2_RETRACT_LOG_SQL = (
+    "WITH "
+    + PARSED_FEED_SQL
+    + """, r AS (
+  SELECT sensor_id, msg_id, arrived_at, temp,
+         max(temp) OVER (PARTITION BY sensor_id ORDER BY arrived_at, msg_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS r1,
+         max(temp) OVER (PARTITION BY sensor_id ORDER BY arrived_at, msg_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS r1p
+  FROM parsed WHERE NOT isnan(temp)
+), y AS (
+  SELECT *, CASE WHEN r1p IS NULL THEN NULL ELSE least(temp, r1p) END AS y FROM r
+), t AS (
+  SELECT *,
+         max(y) OVER (PARTITION BY sensor_id ORDER BY arrived_at, msg_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS r2,
+         max(y) OVER (PARTITION BY sensor_id ORDER BY arrived_at, msg_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS r2p
+  FROM y
+)
+SELECT sensor_id, msg_id, false AS is_add, 1 AS rank, r1p AS temp FROM t WHERE r1p IS NOT NULL
+UNION ALL SELECT sensor_id, msg_id, false, 2, r2p FROM t WHERE r2p IS NOT NULL
+UNION ALL SELECT sensor_id, msg_id, true, 1, r1 FROM t
+UNION ALL SELECT sensor_id, msg_id, true, 2, r2 FROM t WHERE r2 IS NOT NULL
+"""
+)
+
+
 def reference_sql() -> dict[str, str]:
     return {
+        "event_time_column": EVENT_TIME_COLUMN_SQL,
+        "reading_feed_to_table": READING_FEED_TABLE_SQL,
+        "top2_temp_retract_stream": TOP2_RETRACT_LOG_SQL,
         "reading_line_validation": READING_LINE_VALIDATION_SQL,
         "sensor_one_key_select": SENSOR_ONE_KEY_SELECT_SQL,
         "late_reading_routes": LATE_READING_ROUTES_SQL,

@@ -207,3 +207,24 @@ def sustained_rise_alerts_event_time(
         F.col("fired_at").alias("fired_at_sec"),
         alerts.rise_message(F.col("sensor_id"), F.lit(f"{duration_sec} seconds")).alias("message"),
     )
+
+# Running row count per sensor in file order, as additions and retractions.
+COUNT_RETRACT_LOG_SQL = """
+WITH r AS (
+  SELECT sensor_id, line_no, row_number() OVER (PARTITION BY sensor_id ORDER BY line_no) AS n
+  FROM readings WHERE sensor_id IS NOT NULL
+)
+SELECT sensor_id, line_no, true AS is_add, n AS cnt FROM r
+UNION ALL
+SELECT sensor_id, line_no, false AS is_add, n - 1 AS cnt FROM r WHERE n > 1
+"""
+
+# The reading table's three CSV columns, every row.
+READINGS_CSV_COPY_SQL = "SELECT sensor_id, ts_sec, temp FROM readings"
+
+# Final row count per sensor, as the upserted table and as index documents.
+SENSOR_COUNT_TABLE_SQL = "SELECT sensor_id AS id, count(*) AS cnt FROM readings WHERE sensor_id IS NOT NULL GROUP BY sensor_id"
+SENSOR_COUNT_DOCUMENTS_SQL = (
+    "SELECT sensor_id AS doc_id, sensor_id AS id, count(*) AS count FROM readings "
+    "WHERE sensor_id IS NOT NULL GROUP BY sensor_id"
+)

@@ -7,7 +7,7 @@ live beside the job code as module constants; this module only collects them.
 
 from __future__ import annotations
 
-from keyflow.plans import feed, readings_table, text_jobs
+from keyflow.plans import feed, messages, readings_table, text_jobs
 
 
 def reference_sql() -> dict[str, str]:
@@ -24,5 +24,12 @@ def reference_sql() -> dict[str, str]:
         "word_count_file_to_csv": text_jobs.WORD_COUNT_SQL,
         "word_count_line_stream": text_jobs.WORD_COUNT_NON_EMPTY_SQL,
         "word_count_running_history": text_jobs.RUNNING_WORD_COUNT_SQL,
+        "sensor_count_retract_stream": readings_table.COUNT_RETRACT_LOG_SQL,
+        "readings_to_csv_files": readings_table.READINGS_CSV_COPY_SQL,
+        "sensor_count_db_upsert": readings_table.SENSOR_COUNT_TABLE_SQL,
+        "sensor_count_index_upsert": readings_table.SENSOR_COUNT_DOCUMENTS_SQL,
+        "person_message_decode": messages.PERSON_MESSAGE_DECODE_SQL,
+        "person_messages_to_search_index": messages.PERSON_INDEX_DOCUMENTS_SQL,
+        "person_index_upsert": messages.LATEST_PERSON_DOCUMENTS_SQL,
         **feed.reference_sql(),
     }
