@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.operators.scan import Running, previous_values, running_aggregates
+from keyflow.session import materialize
 
 
 def usable(df: DataFrame, key: str, value: str, *also_not_null: str) -> DataFrame:
@@ -118,9 +119,11 @@ def sustained_rise_alerts(
     d = d.withColumn("_last", last).drop("_sr1")
     d = d.withColumn("_rise", F.coalesce(F.col(value) > F.col("_last"), F.lit(False)))
     d = d.withColumn("_fall", F.coalesce(F.col(value) < F.col("_last"), F.lit(False)))
+    d = materialize(d.select(key, *order, chunk_col, "_rise", "_fall"))
     d = running_aggregates(
         d, [key], o, chunk_col, [Running("_group", "max", F.when(F.col("_fall"), F.col(chunk_col)))]
     )
+    d = materialize(d)
     d = running_aggregates(
         d,
         [key],

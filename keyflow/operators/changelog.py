@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.operators.scan import Running, running_aggregates
+from keyflow.session import materialize
 
 
 def _explode_changes(df: DataFrame, keep: Sequence[str], changes: list[Column]) -> DataFrame:
@@ -94,7 +95,7 @@ def top2_changes(
         [Running("_r1", "max", value), Running("_r1p", "max", value, include_current=False)],
     )
     # least() skips nulls, so guard the first row: it has no earlier maximum.
-    d = d.withColumn("_y", F.when(F.col("_r1p").isNotNull(), F.least(F.col(value), F.col("_r1p"))))
+    d = materialize(d.withColumn("_y", F.when(F.col("_r1p").isNotNull(), F.least(F.col(value), F.col("_r1p")))))
     d = running_aggregates(
         d, [key], o, chunk_col, [Running("_r2", "max", "_y"), Running("_r2p", "max", "_y", include_current=False)]
     )

@@ -22,7 +22,7 @@ from keyflow.operators import alerts, changelog, lateness, routes, windows
 from keyflow.operators.aggregates import tumbling_end
 from keyflow.operators.ordering import ARRIVAL_ORDER, arrival_micros, with_chunk
 from keyflow.operators.scan import DEFAULT_TARGET_ROWS
-from keyflow.session import use_utc
+from keyflow.session import materialize, use_utc
 from keyflow.sources.tables import read_table, register_view
 
 READING_LINES = "reading_lines"
@@ -301,7 +301,7 @@ def trailing_count_avg(
         df, F.col("ts_sec") < F.col("max_before") - delay_sec, target_rows=target_rows,
         sizing=_arrivals(spark, data_dir),
     )
-    kept = with_chunk(kept, F.col("ts_sec"), "_chunk", target_rows, sizing=_event_times(spark, data_dir))
+    kept = materialize(with_chunk(kept, F.col("ts_sec"), "_chunk", target_rows, sizing=_event_times(spark, data_dir)))
     out = windows.trailing_count_avg(kept, "sensor_id", ["ts_sec", "msg_id"], "_chunk", "temp", preceding)
     return out.select("msg_id", "sensor_id", F.timestamp_seconds("ts_sec").alias("ts"), "cnt", "avg_temp")
 

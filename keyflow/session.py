@@ -39,3 +39,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used between stages of multi-step pipelines whose later steps read the
+    same intermediate result several times (a window pass and its chunk
+    summary): the upstream work runs once instead of once per reader, and the
+    cut lineage means a lost executor costs a re-read, not a recomputation.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
