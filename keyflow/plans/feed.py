@@ -196,6 +196,26 @@ def sensor_window_min_last_lateness(
     return out.select("sensor_id", F.timestamp_seconds("_wend").alias("window_end"), "min_temp", "last_ts_sec")
 
 
+def late_reading_side_output(
+    spark: SparkSession,
+    data_dir: str,
+    window_sec: int = 15,
+    delay_sec: int = 3,
+    lateness_sec: int = 60,
+    target_rows: int = DEFAULT_TARGET_ROWS,
+) -> DataFrame:
+    """The readings the lateness window job diverts: too late even for allowed lateness."""
+    use_utc(spark)
+    routed = lateness.route_late_rows(
+        parsed_feed(spark, data_dir), window_sec, delay_sec, lateness_sec, target_rows=target_rows,
+        sizing=_arrivals(spark, data_dir),
+    )
+    late = routed.where(F.col("route") == lateness.LATE)
+    return late.select(
+        "msg_id", "sensor_id", "ts_sec", "temp", F.timestamp_seconds("window_end_sec").alias("window_end")
+    )
+
+
 def window_min_emissions(
     spark: SparkSession,
     data_dir: str,
@@ -598,8 +618,14 @@ UNION ALL SELECT sensor_id, msg_id, true, 2, r2 FROM t WHERE r2 IS NOT NULL
 )
 
 
+LATE_READING_SIDE_OUTPUT_SQL = _ROUTED_SQL.format(w=15) + """
+SELECT msg_id, sensor_id, ts_sec, temp, to_timestamp(e) AS window_end FROM marked WHERE m IS NOT NULL AND m - e >= 63
+"""
+
+
 def reference_sql() -> dict[str, str]:
     return {
+        "late_reading_side_output": LATE_READING_SIDE_OUTPUT_SQL,
         "event_time_column": EVENT_TIME_COLUMN_SQL,
         "reading_feed_to_table": READING_FEED_TABLE_SQL,
         "top2_temp_retract_stream": TOP2_RETRACT_LOG_SQL,

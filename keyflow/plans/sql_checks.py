@@ -24,6 +24,7 @@ def reference_sql() -> dict[str, str]:
         "word_count_file_to_csv": text_jobs.WORD_COUNT_SQL,
         "word_count_line_stream": text_jobs.WORD_COUNT_NON_EMPTY_SQL,
         "word_count_running_history": text_jobs.RUNNING_WORD_COUNT_SQL,
+        "top_words_per_file": text_jobs.TOP_WORDS_PER_FILE_SQL,
         "sensor_count_retract_stream": readings_table.COUNT_RETRACT_LOG_SQL,
         "readings_to_csv_files": readings_table.READINGS_CSV_COPY_SQL,
         "sensor_count_db_upsert": readings_table.SENSOR_COUNT_TABLE_SQL,

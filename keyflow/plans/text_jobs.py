@@ -39,6 +39,18 @@ WHERE word <> ''
 GROUP BY word
 """
 
+# The n most frequent non-empty words of each file (ties broken by the word).
+TOP_WORDS_PER_FILE_SQL = """
+WITH c AS (
+  SELECT file_name, word, count(*) AS cnt
+  FROM (SELECT file_name, unnest(string_split(line, ' ')) AS word FROM text_lines)
+  WHERE word <> '' GROUP BY file_name, word
+)
+SELECT file_name, CAST(rank AS INTEGER) AS rank, word, cnt FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY cnt DESC, word) AS rank FROM c
+) WHERE rank <= 10
+"""
+
 RUNNING_WORD_COUNT_SQL = """
 WITH toks AS (
   SELECT line_id, list_filter(string_split(line, ' '), lambda x: x <> '') AS ws FROM text_lines
@@ -98,3 +110,18 @@ def heavy_hitter_words(spark: SparkSession, data_dir: str, support: float = 0.00
     return counts.where(F.col("cnt") >= F.lit(support) * total.scalar()).select(
         "word", F.col("cnt").alias("approx_cnt")
     )
+
+
+def top_words_per_file(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent non-empty words of each file, ranked; ties go to the smaller word.
+
+    Counting is a partial-then-final aggregate per (file, word); the ranking
+    keeps at most ``n`` rows per file and map task before its shuffle.
+    """
+    from pyspark.sql import Window
+
+    toks = explode_tokens(text_lines(spark, data_dir, ("file_name", "line")), keep=("file_name",), keep_empty=False)
+    counts = toks.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    w = Window.partitionBy("file_name").orderBy(F.col("cnt").desc(), F.col("word"))
+    ranked = counts.select("file_name", F.row_number().over(w).alias("rank"), "word", "cnt").where(F.col("rank") <= n)
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
