@@ -35,12 +35,12 @@ def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir or new_run_dir(spark, job)
 
 
-def _feed_stream(spark: SparkSession, data_dir: str, columns=("msg_id", "arrived_at", "line"), files_per_batch=None):
-    return read_stream_table(spark, data_dir, "reading_lines", list(columns), files_per_batch)
+def _feed_stream(spark: SparkSession, data_dir: str, columns=("msg_id", "arrived_at", "line")):
+    return read_stream_table(spark, data_dir, "reading_lines", list(columns))
 
 
-def _readings_stream(spark: SparkSession, data_dir: str, files_per_batch=None):
-    return read_stream_table(spark, data_dir, "readings", ["line_no", "sensor_id", "ts_sec", "temp"], files_per_batch)
+def _readings_stream(spark: SparkSession, data_dir: str):
+    return read_stream_table(spark, data_dir, "readings", ["line_no", "sensor_id", "ts_sec", "temp"])
 
 
 # ---------------------------------------------------------------- text

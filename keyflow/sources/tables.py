@@ -45,17 +45,24 @@ def register_view(df: DataFrame, name: str) -> str:
     return name
 
 
+# Files per micro-batch when streaming a table: a backlog (a replay or a
+# backfill) is worked off in bounded batches instead of one huge one.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
 def read_stream_table(
     spark: SparkSession,
     data_dir: str,
     name: str,
     columns: Sequence[str] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """The table ``name`` as a stream: each new file of the table becomes new rows.
 
     The stream watches ``data_dir`` and takes the files named like the table
     (``name.parquet``), so tables can be appended to by dropping files in.
+    Files are taken oldest first, at most ``max_files_per_trigger`` per
+    micro-batch.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
