@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,12 +19,16 @@ def shared_root(spark: SparkSession) -> str:
 
     It is taken from ``spark.checkpoint.dir`` (or the context's checkpoint
     directory). Jobs that persist state or write results need it to be on
-    storage every executor can reach, so a missing setting is an error rather
-    than a silent fallback to a machine-local folder.
+    storage every executor can reach, so on a cluster a missing setting is an
+    error. In local mode one process does all the work, and a fresh temporary
+    folder is used for the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="keyflow-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
