@@ -19,10 +19,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import stored
+from keyflow.llm.tables import row_key, rows_with_keys, stored
 from keyflow.session import new_run_dir, table_path
 
-ARRIVALS = "doc_id long, text_sha256 string, digest string, file string"
+ARRIVALS = "doc_id long, row_key string, text_sha256 string, digest string, file string"
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,7 +48,7 @@ FROM t
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which document with the same text stays."""
-    return find_copies(spark.read.parquet(table_path(data_dir, "documents")))
+    return find_copies(spark.read.parquet(table_path(data_dir, "documents"))).drop("row_key")
 
 
 def same_text(text: Column) -> Column:
@@ -63,7 +63,7 @@ def same_text(text: Column) -> Column:
 def find_copies(
     docs: DataFrame, folder: str | None = None, digest: Callable[[Column], Column] = lambda sha256: sha256
 ) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256``.
+    """One row per row of ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256, row_key``.
 
     ``docs`` needs an integer ``doc_id`` and ``text``; other columns are
     ignored. Of equal texts the largest ``doc_id`` stays (null only where all
@@ -74,9 +74,7 @@ def find_copies(
     """
     spark = docs.sparkSession
     folder = folder or new_run_dir(spark, "exact_copies")
-    sha256 = F.sha2(same_text(F.col("text")), 256)
-    arrivals = docs.select(F.col("doc_id").cast("long"), sha256.alias("text_sha256"), F.input_file_name().alias("file"))
-    arrivals = arrivals.select("doc_id", "text_sha256", digest(F.col("text_sha256")).alias("digest"), "file")
+    arrivals = with_digests(docs, digest).drop("text")
     arrivals.write.mode("append").parquet(f"{folder}/arrivals")
     groups = update_state(spark, folder)
     members = spark.read.schema(ARRIVALS).parquet(f"{folder}/arrivals").join(groups, "digest")
@@ -85,9 +83,19 @@ def find_copies(
         members = members.join(differing, "digest", "left_anti").unionByName(
             group_by_text(docs, digest, differing)
         )
-    return members.select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
-    )
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    return members.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256", "row_key")
+
+
+def with_digests(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+    """The columns of ``ARRIVALS`` and the text as it is compared."""
+    texts = docs.select(
+        F.col("doc_id").cast("long"),
+        row_key(docs).alias("row_key"),
+        same_text(F.col("text")).alias("text"),
+        F.input_file_name().alias("file"),
+    ).withColumn("text_sha256", F.sha2("text", 256))
+    return texts.withColumn("digest", digest(F.col("text_sha256")))
 
 
 def update_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,9 +144,7 @@ def differing_texts(docs: DataFrame, digest: Callable[[Column], Column]) -> Data
 
 def group_by_text(docs: DataFrame, digest: Callable[[Column], Column], digests: DataFrame) -> DataFrame:
     """The members of these digests, grouped by their texts."""
-    texts = docs.select(F.col("doc_id").cast("long"), same_text(F.col("text")).alias("text"), F.input_file_name().alias("file"))
-    texts = texts.withColumn("text_sha256", F.sha2("text", 256)).withColumn("digest", digest(F.col("text_sha256")))
-    texts = texts.join(digests, "digest", "left_semi")
+    texts = with_digests(docs, digest).join(digests, "digest", "left_semi")
     groups = texts.groupBy("text").agg(F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id"))
     return texts.join(groups, "text").drop("text")
 
@@ -146,11 +152,4 @@ def group_by_text(docs: DataFrame, digest: Callable[[Column], Column], digests:
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each text, all columns unchanged."""
 
-    def key(doc_id: Column, sha256: Column) -> Column:
-        return F.concat_ws(":", F.coalesce(doc_id.cast("string"), F.lit("none")), sha256)
-
-    kept = find_copies(docs).filter("kept").select(key(F.col("doc_id"), F.col("text_sha256")).alias("key"))
-    rows = docs.select(
-        key(F.col("doc_id"), F.sha2(same_text(F.col("text")), 256)).alias("key"), F.struct("*").alias("row")
-    )
-    return rows.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
+    return rows_with_keys(docs, find_copies(docs).filter("kept").select("row_key"))

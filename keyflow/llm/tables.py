@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyflow.session import new_run_dir, table_path
 
@@ -30,3 +31,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = f"{new_run_dir(df.sparkSession, job)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def row_key(docs: DataFrame) -> Column:
+    """Tells rows of ``docs`` apart by id and text, also where ids repeat or are null."""
+    return F.concat_ws(":", F.coalesce(docs["doc_id"].cast("string"), F.lit("none")), F.hex(F.xxhash64(docs["text"])))
+
+
+def rows_with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is in ``keys``; one of those that share a key."""
+    rows = docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["row_key"]).join(keys, "row_key", "left_semi").select("row.*")

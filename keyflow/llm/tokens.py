@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Words a worker remembers before it starts afresh; bounds its memory.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 1_500_000
 # Characters encoded at a time; longer texts are taken in parts cut at spaces.
 CHARS_AT_A_TIME = 2_000_000
 
@@ -57,6 +57,7 @@ class WordEncoder:
         vocab = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
         self.ends_word[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
+        self.ignores_case = self._call(["A"]) == self._call(["a"])
         self._forget()
 
     def _forget(self) -> None:
@@ -86,6 +87,8 @@ class WordEncoder:
     def _encode_batch(self, texts: list[str]) -> list[np.ndarray]:
         if not texts:
             return []
+        # The tokenizer ignores case; lower-casing plain ASCII first makes more words repeat.
+        texts = [text.lower() if self.ignores_case and text.isascii() else text for text in texts]
         split = [text.replace("\n", " ").split(" ") for text in texts]
         words = list(itertools.chain.from_iterable(split))
         slots = list(map(self.slot.get, words))
@@ -104,13 +107,17 @@ class WordEncoder:
         return np.split(flat, ends[last_word][:-1])
 
     def _learn(self, words: list[str]) -> None:
-        # A word of letters only is one unit for the tokenizer and ends with
-        # exactly one word-ending id, so many can be encoded as one text.
-        plain = [word for word in words if word.isalpha()]
-        other = [word for word in words if not word.isalpha()]
+        # Letters are one unit for the tokenizer, a closing comma or full stop is
+        # another, and every unit ends with one word-ending id. So words of this
+        # kind can be encoded as one text and told apart by counting those ids.
+        plain = [word for word in words if (word[:-1] if word[-1:] in (".", ",") else word).isalpha()]
+        other = list(set(words).difference(plain))
+        units = np.cumsum([2 if word[-1] in ".," else 1 for word in plain], dtype=np.int64)
         ids = np.array(self._call([" ".join(plain)])[0], np.uint32)
         ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != len(plain):  # normalising split some word
+        if len(ends) == (units[-1] if plain else 0):
+            ends = ends[units - 1]
+        else:  # normalising split some word
             plain, other, ids, ends = [], words, ids[:0], ends[:0]
         rest = self._call(other) if other else []
         lengths = np.concatenate([np.diff(ends, prepend=0), np.fromiter(map(len, rest), np.int64, len(rest))])

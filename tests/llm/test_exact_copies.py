@@ -48,7 +48,7 @@ def test_matches_reference_sql(spark, data_root, folder):
 
 def test_odd_rows(spark):
     docs = spark.createDataFrame(ROWS, SCHEMA)
-    assert sorted(map(tuple, find_copies(docs).collect())) == model(ROWS)
+    assert sorted(map(tuple, find_copies(docs).drop("row_key").collect())) == model(ROWS)
     assert find_copies(docs.limit(0)).collect() == []
 
 
@@ -56,14 +56,14 @@ def test_texts_with_equal_digests_are_told_apart(spark):
     rows = [(i, f"text {i % 20}", None) for i in range(60)]
     docs = spark.createDataFrame(rows, SCHEMA)
     got = find_copies(docs, digest=lambda sha256: F.substring(sha256, 1, 1))
-    assert sorted(map(tuple, got.collect())) == model(rows)
+    assert sorted(map(tuple, got.drop("row_key").collect())) == model(rows)
 
 
 def test_state_is_kept_between_calls(spark, tmp_path):
     folder = f"{tmp_path}/state"
     find_copies(spark.createDataFrame(ROWS[:5], SCHEMA), folder).collect()
-    got = find_copies(spark.createDataFrame(ROWS[5:] + [(11, "SAME text", "")], SCHEMA), folder).collect()
-    assert sorted(map(tuple, got)) == model([*ROWS, (11, "SAME text")])
+    got = find_copies(spark.createDataFrame(ROWS[5:] + [(11, "SAME text", "")], SCHEMA), folder)
+    assert sorted(map(tuple, got.drop("row_key").collect())) == model([*ROWS, (11, "SAME text")])
 
 
 def test_one_row_stays_for_each_text(spark):
