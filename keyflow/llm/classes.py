@@ -12,22 +12,27 @@ def connected_classes(links: DataFrame) -> DataFrame:
     """``node, class`` for all items in ``links`` (``a, b``); a class is named by its smallest item.
 
     Every item points to a smaller one of its class, at first to itself. Each
-    round moves an item, and what it points to, to the smallest item that its
-    neighbours point to, and then halves all paths. The rounds needed grow with
-    the logarithm of the longest chain. Each round is written to the shared
-    folder, and no class is ever gathered in one task.
+    round moves its pointer to the smallest item that its neighbours point to,
+    and then on to where that one points, so that the ways covered double. Each
+    round is written to the shared folder, and no class is ever gathered in one
+    task.
     """
-    links = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "classes")
-    points = stored(links.select(F.col("a").alias("node"), F.col("a").alias("class")).distinct(), "classes")
+    links = links.select("a", "b").union(links.select("b", "a"))
+    points = links.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("class"))
+    points = stored(points, "classes")
+    links = stored(links.distinct(), "classes")
     while True:
-        seen = links.join(points.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("class").alias("least"))
-        moved = points.join(seen, F.col("node") == F.col("a")).select("node", "class", F.least("class", "least").alias("least"))
-        moved = stored(moved, "classes")
-        offers = moved.select("node", "least").union(moved.select("class", "least"))
-        nearer = stored(offers.groupBy("node").agg(F.min("least").alias("class")), "classes")
+        seen = links.join(points, F.col("b") == F.col("node")).select(F.col("a").alias("node"), "class")
+        own = points.select("node", "class", F.col("class").alias("before"))
+        nearer = (
+            seen.withColumn("before", F.lit(None).cast("long"))
+            .unionByName(own)
+            .groupBy("node")
+            .agg(F.min("class").alias("class"), F.min("before").alias("before"))
+        )
+        nearer = stored(nearer, "classes")
         further = nearer.select(F.col("node").alias("class"), F.col("class").alias("next"))
-        halved = stored(nearer.join(further, "class").select("node", F.col("next").alias("class")), "classes")
-        changed = halved.join(points.withColumnRenamed("class", "before"), "node").filter("class <> before")
-        if changed.isEmpty():
-            return halved
-        points = halved
+        moved = stored(nearer.join(further, "class").select("node", F.col("next").alias("class"), "before"), "classes")
+        points = moved.select("node", "class")
+        if moved.filter("class <> before").isEmpty():
+            return points

@@ -8,8 +8,8 @@ order. Candidates are then aligned, and linked if the shingles they have in
 common, in order, are at least ``SIMILARITY`` of all their shingles.
 
 Identical word sequences are handled as one text throughout. In a bucket each text
-is compared with two members only, never with all. Buckets whose texts are not
-all in one class by then go into another round with two other members, until a
+is compared with one member only, never with all. Buckets whose texts are not all
+in one class by then go into further rounds with a few other members, until a
 round finds no new link. So large classes come out whole, although most of their
 pairs are never formed.
 """
@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.classes import connected_classes
@@ -38,6 +38,8 @@ SIMILARITY = 0.8
 # so all bands miss it with (1 - 0.41) ** 20, below 1 in 10,000.
 BANDS = 20
 KEPT = 4
+# Orders by which later rounds choose members of a bucket to compare with.
+ENDS = 8
 
 WORD = re.compile(r"\w+")
 _numbers = np.random.default_rng(20).integers(1, 2**63, (2, BANDS), dtype=np.uint64)
@@ -177,13 +179,16 @@ def linked_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
     shared = stored(shared.filter("first < last").select("band"), "near_copies")
     met = stored(banded.join(shared, "band"), "near_copies")
     sequences = stored(sequences_of(docs, texts.join(met, "text", "left_semi")), "near_copies")
-    links = classes = None
+    compared = classes = None
     for order in itertools.count():
-        pairs = stored(pairs_to_compare(met, classes, order), "near_copies")
-        new = stored(alike_pairs(pairs, sequences), "near_copies")
-        if links is not None and new.isEmpty():
-            return classes
-        links = new if links is None else links.union(new)
+        pairs = pairs_to_compare(met, classes, order)
+        pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "near_copies")
+        links = stored(alike_pairs(pairs, sequences), "near_copies")
+        if classes is not None:
+            if links.isEmpty():
+                return classes
+            links = links.union(classes)  # each text with the first of its class stands for older links
+        compared = pairs if compared is None else compared.union(pairs)
         classes = connected_classes(links)
 
 
@@ -201,23 +206,30 @@ def sequences_of(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def pairs_to_compare(met: DataFrame, classes: DataFrame | None, order: int) -> DataFrame:
-    """Pairs of each text with the first and last of its buckets in this order, unless they share a class."""
+    """Pairs of each text with a few members of its buckets that are not in its class.
+
+    Those are the first by one order at the start, when nearly all texts of a
+    class find each other, and the first and last by ``ENDS`` other orders later.
+    """
     if classes is None:
         members = met.withColumn("class", F.col("text"))
     else:
         members = met.join(classes, F.col("text") == F.col("node"), "left")
         members = members.select("text", "band", F.coalesce("class", "text").alias("class"))
     members = stored(members, "near_copies")
-    place = F.struct(F.xxhash64("text", F.lit(order)).alias("place"), "text", "class")
+
+    def place(seed: int) -> Column:
+        return F.struct(F.xxhash64("text", F.lit(seed)).alias("place"), "text", "class")
+
+    seeds = range(ENDS * order, ENDS * (order + 1))
+    ends = [F.min(place(0))] if classes is None else [end(place(seed)) for seed in seeds for end in (F.min, F.max)]
     ends = members.groupBy("band").agg(
-        F.min(place).alias("first"), F.max(place).alias("last"), F.min("class").alias("a"), F.max("class").alias("b")
+        F.array_distinct(F.array(*ends)).alias("ends"), F.min("class").alias("a"), F.max("class").alias("b")
     )
-    ends = stored(ends.filter("a < b").select("band", F.array("first", "last").alias("ends")), "near_copies")
-    pairs = members.join(ends, "band").select("text", "class", F.explode("ends").alias("end"))
-    pairs = pairs.filter("class <> end.class")
-    return pairs.select(
-        F.least("text", "end.text").alias("a"), F.greatest("text", "end.text").alias("b")
-    ).distinct()
+    ends = ends.filter("a < b").select("band", F.explode("ends").alias("end"))
+    ends = stored(ends.select("band", F.col("end.text").alias("other"), F.col("end.class").alias("other_class")), "near_copies")
+    pairs = members.join(ends, (members["band"] == ends["band"]) & (F.col("class") != F.col("other_class")))
+    return pairs.select(F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b")).distinct()
 
 
 def alike_pairs(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
