@@ -25,46 +25,23 @@ from pyspark.sql import functions as F
 from keyflow.operators.routes import keep_rows
 
 # Field 2: optional sign and decimal digits, nothing else.
-TIMESTAMP_PATTERN = r"^[+-]?[0-9]+$"
+TIMESTAMP_PATTERN = r"^[+-]?[0-9]+\z"
 # Field 3: decimal number with optional exponent, NaN or Infinity, optional sign.
-TEMPERATURE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+TEMPERATURE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 # Characters removed around field 3: spaces and ASCII control characters.
-EDGE_CONTROL_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROL_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_TIMESTAMP = "bad_timestamp"
 BAD_TEMPERATURE = "bad_temperature"
 
 
-def split_fields(line: Column, sep: str = ",") -> Column:
-    """Split at ``sep`` and drop empty fields at the end, as Java's split does."""
-    trimmed = F.regexp_replace(line, f"(?:{_re_escape(sep)})+$", "")
-    return F.when(trimmed == "", F.array(F.lit(""))).otherwise(F.split(trimmed, _re_escape(sep), -1))
-
-
 def _re_escape(s: str) -> str:
     import re
 
     return re.escape(s)
 
 
-def parse_epoch(text: Column) -> Column:
-    """Signed decimal digits to bigint; null when malformed or out of range."""
-    return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("bigint"))
-
-
-def parse_decimal_double(text: Column) -> Column:
-    """A trimmed decimal, NaN or Infinity literal to double; null otherwise."""
-    t = F.regexp_replace(text, EDGE_CONTROL_PATTERN, "")
-    unsigned = F.regexp_replace(t, r"^[+-]", "")
-    negative = t.startswith("-")
-    special = (
-        F.when(unsigned == "NaN", F.lit(float("nan")))
-        .when(unsigned == "Infinity", F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-    )
-    return F.when(t.rlike(TEMPERATURE_PATTERN), F.coalesce(special, t.try_cast("double")))
-
-
 def _typed_stages(df: DataFrame, line_col: str, keep: tuple[str, ...]) -> DataFrame:
     """``(*keep, _sensor, _ts, _temp, _reason)``, computed in stages.
 
@@ -75,7 +52,7 @@ def _typed_stages(df: DataFrame, line_col: str, keep: tuple[str, ...]) -> DataFr
     """
     line = F.col(line_col)
     esc = _re_escape(",")
-    s1 = df.select(*keep, line.alias("_line"), F.regexp_replace(line, f"(?:{esc})+$", "").alias("_stripped"))
+    s1 = df.select(*keep, line.alias("_line"), F.regexp_replace(line, rf"(?:{esc})+\z", "").alias("_stripped"))
     s2 = s1.select(
         *keep,
         "_line",
@@ -148,6 +125,5 @@ def parse_readings(
                 F.raise_error(F.concat(F.lit("unparseable reading line: "), F.col("_reason")))
             ),
         )
-        return st.select(*keep, F.col("_f1").alias("sensor_id"), F.col("_ts").alias("ts_sec"), F.col("_temp").alias("temp"))
     st = st.select(*keep, F.col("_f1").alias("sensor_id"), F.col("_ts").alias("ts_sec"), F.col("_temp").alias("temp"), "_reason")
     return keep_rows(st, F.col("_reason").isNull(), [*keep, "sensor_id", "ts_sec", "temp"])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 def tokens(line: Column, sep: str = " ") -> Column:
     """Array of tokens of ``line`` split at ``sep``."""
     esc = re.escape(sep)
-    stripped = F.regexp_replace(line, f"(?:{esc})+$", "")
+    stripped = F.regexp_replace(line, rf"(?:{esc})+\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -63,11 +63,11 @@ def top_n_by_key(
     top = top.withColumn(rank_col, F.col(rank_col).cast("int"))
     if not pad:
         return top
-    have = top.groupBy(key).agg(F.max(rank_col).alias("_have"))
+    have = top.groupBy(key).agg(F.max(rank_col).alias("_have")).where(F.col("_have") < n)
     missing = have.select(
         key,
         F.explode(F.sequence(F.col("_have") + 1, F.lit(n))).alias(rank_col),
-    ).where(F.col(rank_col) <= n)
+    )
     missing = missing.select(key, F.col(rank_col).cast("int").alias(rank_col), F.lit(LOWEST_DOUBLE).alias(value))
     return top.unionByName(missing)
 
@@ -77,8 +77,9 @@ def tumbling_end(ts_sec: Column, size_sec: int) -> Column:
     return ts_sec - F.pmod(ts_sec, F.lit(size_sec)) + F.lit(size_sec)
 
 
-def seconds_to_timestamp(sec: Column) -> Column:
-    return F.timestamp_seconds(sec)
+def epoch_time(sec: Column | str) -> Column:
+    """Epoch seconds as a timestamp; null when a far-off clock does not fit one."""
+    return F.timestamp_micros(F.try_multiply(F.col(sec) if isinstance(sec, str) else sec, F.lit(1_000_000)))
 
 
 def window_summary(

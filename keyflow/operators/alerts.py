@@ -2,8 +2,8 @@
 
 Both are sequential rules over each key's readings in a given order. The batch
 forms below use the chunked scans of :mod:`keyflow.operators.scan`, so they
-stay balanced when one sensor sends a large share of the readings. Streaming
-forms live in :mod:`keyflow.streaming.processors`.
+stay balanced when one sensor sends a large share of the readings. Streams
+use them through :mod:`keyflow.streaming.ordered`.
 """
 
 from __future__ import annotations
@@ -49,7 +49,9 @@ def jump_alerts(
     if initial is not None:
         prev = F.when(F.col("_jp1").isNull(), F.lit(float(initial))).otherwise(prev)
     d = d.withColumn(prev_col, prev).drop("_jp1")
-    return d.where(F.col(prev_col).isNotNull() & (F.abs(F.col(value) - F.col(prev_col)) > F.lit(float(threshold))))
+    # Two equal infinities differ by NaN, which ranks above every number.
+    change = F.abs(F.col(value) - F.col(prev_col))
+    return d.where(F.col(prev_col).isNotNull() & ~F.isnan(change) & (change > F.lit(float(threshold))))
 
 
 ALERT_SCHEMA_FIELDS = "armed_at long, fired_at long"

@@ -7,7 +7,7 @@ additions minus retractions gives the current result.
 
 The batch forms compute the running result per key in arrival order with the
 chunked scans of :mod:`keyflow.operators.scan` and expand each input row into
-its change rows. Streaming forms are in :mod:`keyflow.streaming.processors`.
+its change rows. Streams use them through :mod:`keyflow.streaming.ordered`.
 """
 
 from __future__ import annotations

@@ -19,7 +19,7 @@ from keyflow.functions.hashing import register_scaled_hash_sql, scaled_string_ha
 from keyflow.functions.readings import parse_readings, validate_lines
 from keyflow.functions.text import tokens
 from keyflow.operators import alerts, changelog, lateness, routes, windows
-from keyflow.operators.aggregates import tumbling_end
+from keyflow.operators.aggregates import epoch_time, tumbling_end
 from keyflow.operators.ordering import ARRIVAL_ORDER, arrival_micros, with_chunk
 from keyflow.operators.scan import DEFAULT_TARGET_ROWS
 from keyflow.session import materialize, use_utc
@@ -170,7 +170,7 @@ def late_reading_routes(
         df, window_sec, delay_sec, lateness_sec, target_rows=target_rows, sizing=_arrivals(spark, data_dir)
     )
     return routed.select(
-        "msg_id", "sensor_id", "ts_sec", F.timestamp_seconds("window_end_sec").alias("window_end"), "route"
+        "msg_id", "sensor_id", "ts_sec", epoch_time("window_end_sec").alias("window_end"), "route"
     )
 
 
@@ -193,7 +193,7 @@ def sensor_window_min_last_lateness(
     )
     accepted = routed.where(F.col("route") != lateness.LATE)
     out = lateness.window_min_last(accepted, ["sensor_id"], F.col("window_end_sec"))
-    return out.select("sensor_id", F.timestamp_seconds("_wend").alias("window_end"), "min_temp", "last_ts_sec")
+    return out.select("sensor_id", epoch_time("_wend").alias("window_end"), "min_temp", "last_ts_sec")
 
 
 def late_reading_side_output(
@@ -212,7 +212,7 @@ def late_reading_side_output(
     )
     late = routed.where(F.col("route") == lateness.LATE)
     return late.select(
-        "msg_id", "sensor_id", "ts_sec", "temp", F.timestamp_seconds("window_end_sec").alias("window_end")
+        "msg_id", "sensor_id", "ts_sec", "temp", epoch_time("window_end_sec").alias("window_end")
     )
 
 
@@ -233,7 +233,7 @@ def window_min_emissions(
     out = lateness.window_emissions(routed, ["sensor_id"])
     return out.select(
         "sensor_id",
-        F.timestamp_seconds("window_end_sec").alias("window_end"),
+        epoch_time("window_end_sec").alias("window_end"),
         "seq",
         "min_temp",
         "last_ts_sec",
@@ -255,7 +255,7 @@ def ascending_watermark_windows(
         df, F.col("max_before") >= wend, target_rows=target_rows, sizing=_arrivals(spark, data_dir)
     )
     out = lateness.window_min_last(kept, ["sensor_id"], tumbling_end(F.col("ts_sec"), window_sec))
-    return out.select("sensor_id", F.timestamp_seconds("_wend").alias("window_end"), "min_temp", "last_ts_sec")
+    return out.select("sensor_id", epoch_time("_wend").alias("window_end"), "min_temp", "last_ts_sec")
 
 
 def tumbling_count_avg(
@@ -279,7 +279,7 @@ def tumbling_count_avg(
         sizing=_arrivals(spark, data_dir),
     )
     out = lateness.window_count_avg(kept, ["sensor_id"], tumbling_end(F.col("ts_sec"), window_sec))
-    return out.select("sensor_id", F.timestamp_seconds("_wend").alias("window_end"), "cnt", "avg_temp")
+    return out.select("sensor_id", epoch_time("_wend").alias("window_end"), "cnt", "avg_temp")
 
 
 def window_count_avg_final(
@@ -323,7 +323,7 @@ def trailing_count_avg(
     )
     kept = materialize(with_chunk(kept, F.col("ts_sec"), "_chunk", target_rows, sizing=_event_times(spark, data_dir)))
     out = windows.trailing_count_avg(kept, "sensor_id", ["ts_sec", "msg_id"], "_chunk", "temp", preceding)
-    return out.select("msg_id", "sensor_id", F.timestamp_seconds("ts_sec").alias("ts"), "cnt", "avg_temp")
+    return out.select("msg_id", "sensor_id", epoch_time("ts_sec").alias("ts"), "cnt", "avg_temp")
 
 
 # ---------------------------------------------------------------- keyed state
@@ -352,23 +352,43 @@ def jump_alerts_in_arrival_order(
     target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """``(msg_id, sensor_id, prev_temp, temp)`` for consecutive readings jumping by more than ``threshold``."""
-    df = parsed_feed(spark, data_dir, min_length=min_length)
-    df = _arrival_chunked(alerts.usable(df, "sensor_id", "temp"), target_rows, _arrivals(spark, data_dir))
+    rows = parsed_feed(spark, data_dir, min_length=min_length)
+    return arrival_jump_alerts(rows, threshold, target_rows, _arrivals(spark, data_dir))
+
+
+def arrival_jump_alerts(
+    rows: DataFrame, threshold: float = 10.0, target_rows: int = DEFAULT_TARGET_ROWS, sizing: DataFrame | None = None
+) -> DataFrame:
+    """Jump alerts of parsed feed rows in arrival order."""
+    df = _arrival_chunked(alerts.usable(rows, "sensor_id", "temp"), target_rows, sizing)
     out = alerts.jump_alerts(df, "sensor_id", list(ARRIVAL_ORDER), "_chunk", "temp", threshold)
     return out.select("msg_id", "sensor_id", "prev_temp", "temp")
 
 
 def avg_temp_changes(spark: SparkSession, data_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Running mean temperature per sensor as a retract change log."""
-    df = _arrival_chunked(parsed_feed(spark, data_dir), target_rows, _arrivals(spark, data_dir))
+    return arrival_avg_changes(parsed_feed(spark, data_dir), target_rows, _arrivals(spark, data_dir))
+
+
+def arrival_avg_changes(
+    rows: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, sizing: DataFrame | None = None
+) -> DataFrame:
+    """Change log of the running means of parsed feed rows in arrival order."""
+    df = _arrival_chunked(rows, target_rows, sizing)
     out = changelog.avg_changes(df.where(F.col("sensor_id").isNotNull()), "sensor_id", list(ARRIVAL_ORDER), "_chunk", "msg_id")
     return out.select("sensor_id", "msg_id", "is_add", "avg_temp")
 
 
 def top2_temp_changes(spark: SparkSession, data_dir: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Running top two temperatures per sensor as a retract change log of (rank, temp)."""
-    df = alerts.usable(parsed_feed(spark, data_dir), "sensor_id", "temp")
-    df = _arrival_chunked(df, target_rows, _arrivals(spark, data_dir))
+    return arrival_top2_changes(parsed_feed(spark, data_dir), target_rows, _arrivals(spark, data_dir))
+
+
+def arrival_top2_changes(
+    rows: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, sizing: DataFrame | None = None
+) -> DataFrame:
+    """Change log of the running top two of parsed feed rows in arrival order."""
+    df = _arrival_chunked(alerts.usable(rows, "sensor_id", "temp"), target_rows, sizing)
     out = changelog.top2_changes(df, "sensor_id", list(ARRIVAL_ORDER), "_chunk", "msg_id")
     return out.select("sensor_id", "msg_id", "is_add", F.col("rank").cast("int").alias("rank"), "temp")
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import aggregates, alerts, routes, windows
+from keyflow.operators.aggregates import epoch_time
 from keyflow.operators.ordering import with_chunk
 from keyflow.operators.scan import DEFAULT_TARGET_ROWS
 from keyflow.session import use_utc
@@ -155,7 +156,7 @@ def trailing_count_avg_history(
     df = readings_table(spark, data_dir, None).where(F.col("sensor_id").isNotNull() & F.col("ts_sec").isNotNull())
     df = with_chunk(df, F.col("ts_sec"), "_chunk", target_rows)
     out = windows.trailing_count_avg(df, "sensor_id", ["ts_sec", "line_no"], "_chunk", "temp", preceding)
-    return out.select("line_no", "sensor_id", F.timestamp_seconds("ts_sec").alias("ts"), "cnt", "avg_temp")
+    return out.select("line_no", "sensor_id", epoch_time("ts_sec").alias("ts"), "cnt", "avg_temp")
 
 
 def sensor_window_summary(spark: SparkSession, data_dir: str, size_sec: int = 10) -> DataFrame:
@@ -166,7 +167,7 @@ def sensor_window_summary(spark: SparkSession, data_dir: str, size_sec: int = 10
     out = aggregates.window_summary(df, ["sensor_id"], wend, "temp", "ts_sec", F.col("line_no"))
     return out.select(
         "sensor_id",
-        F.timestamp_seconds("_wend").alias("window_end"),
+        epoch_time("_wend").alias("window_end"),
         "cnt",
         "avg_temp",
         "min_temp",
@@ -184,7 +185,7 @@ def approx_temp_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
     """Approximate median and 95th percentile per sensor and UTC day, with exact counts."""
     use_utc(spark)
     df = alerts.usable(readings_table(spark, data_dir, None), "sensor_id", "temp", "ts_sec")
-    df = df.withColumn("day", F.to_date(F.timestamp_seconds("ts_sec")))
+    df = df.withColumn("day", F.to_date(epoch_time("ts_sec")))
     return aggregates.approx_quantiles(df, ["sensor_id", "day"], "temp", [0.5, 0.95], ["p50", "p95"], accuracy)
 
 

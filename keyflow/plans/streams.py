@@ -10,6 +10,8 @@ job resumes where it left off when started again with the same ``out_dir``.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,10 @@ from keyflow.functions.codecs import csv_reading_message, csv_text_field, double
 from keyflow.functions.readings import parse_readings, validate_lines
 from keyflow.functions.records import decode_persons, only_ok
 from keyflow.functions.text import explode_tokens
-from keyflow.operators import routes
+from keyflow.operators import changelog, routes
+from keyflow.operators.aggregates import epoch_time
+from keyflow.operators.ordering import with_chunk
+from keyflow.plans import feed
 from keyflow.plans.messages import MESSAGE_ORDER, PERSON_STORE
 from keyflow.session import new_run_dir, use_utc
 from keyflow.sinks import jdbc, search_index
@@ -26,6 +31,7 @@ from keyflow.sinks.files import EXACT_CSV_OPTIONS, EXACT_CSV_READ_OPTIONS, write
 from keyflow.sources.tables import READINGS_CSV_SCHEMA, read_stream_table, read_table
 from keyflow.sources.topics import FolderTopic, require_distinct
 from keyflow.streaming import processors
+from keyflow.streaming.ordered import KeyedLog, run_ordered
 from keyflow.streaming.run import run_available, run_with_timers, use_rocksdb_state
 
 ARRIVAL = ["arrived_at", "msg_id"]
@@ -70,15 +76,13 @@ def word_count_line_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 def sensor_count_retract_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running row count per sensor as an append-only retract change log."""
     out = _out(spark, "count_changes", out_dir)
-    use_rocksdb_state(spark)
-    src = _readings_stream(spark, data_dir).where(F.col("sensor_id").isNotNull())
-    func, schema, state = processors.count_changes("sensor_id", ["line_no"], "line_no")
-    changes = src.select("sensor_id", "line_no").groupBy("sensor_id").applyInPandasWithState(
-        func, schema, state, "append", "NoTimeout"
-    )
-    writer = changes.writeStream.format("parquet").option("path", f"{out}/changes").outputMode("append")
-    run_available(writer, f"{out}/checkpoint")
-    return spark.read.schema(schema).parquet(f"{out}/changes")
+    rows = _readings_stream(spark, data_dir).where(F.col("sensor_id").isNotNull()).select("sensor_id", "line_no")
+
+    def changes(rows: DataFrame) -> DataFrame:
+        rows = with_chunk(rows, F.col("line_no"), "_chunk")
+        return changelog.count_changes(rows, "sensor_id", ["line_no"], "_chunk", "line_no")
+
+    return run_ordered(rows, "sensor_id", out, changes).select("sensor_id", "line_no", "is_add", "cnt")
 
 
 def readings_to_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -127,8 +131,7 @@ def sensor_count_db_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
         column_types={"id": "VARCHAR(20) NOT NULL", "cnt": "BIGINT NOT NULL"},
         driver=jdbc.DERBY_DRIVER,
     )
-    if not jdbc.table_exists(spark, target):
-        jdbc.create_from(spark.createDataFrame([], "id string, cnt long"), target)
+    jdbc.create_from(spark.createDataFrame([], "id string, cnt long"), target)
     counts = _running_counts(spark, data_dir).select(F.col("sensor_id").alias("id"), "cnt")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -168,20 +171,16 @@ def sensor_threshold_side_output(
 def sensor_jump_alert_stream(
     spark: SparkSession, data_dir: str, threshold: float = 10.0, out_dir: str | None = None
 ) -> DataFrame:
-    """Jump alerts on the line stream; each sensor's last value lives in state."""
+    """Jump alerts on the line stream, in arrival order whatever order the stream delivers."""
     out = _out(spark, "jump_alerts", out_dir)
-    alerts = _jump_alert_stream(spark, data_dir, threshold)
-    writer = alerts.writeStream.format("parquet").option("path", f"{out}/alerts").outputMode("append")
-    run_available(writer, f"{out}/checkpoint")
-    return spark.read.schema("msg_id long, sensor_id string, prev_temp double, temp double").parquet(f"{out}/alerts")
+    alerts = run_ordered(
+        _parsed_stream(spark, data_dir, min_length=20), "sensor_id", out, lambda rows: feed.arrival_jump_alerts(rows, threshold)
+    )
+    return alerts.select("msg_id", "sensor_id", "prev_temp", "temp")
 
 
-def _jump_alert_stream(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:
-    use_rocksdb_state(spark)
-    lines = _feed_stream(spark, data_dir)
-    parsed = parse_readings(lines, keep=("msg_id", "arrived_at"), min_length=20)
-    func, schema, state = processors.jump_alerts("sensor_id", ARRIVAL, "msg_id", "temp", threshold, None)
-    return parsed.groupBy("sensor_id").applyInPandasWithState(func, schema, state, "append", "NoTimeout")
+def _parsed_stream(spark: SparkSession, data_dir: str, min_length: int | None = None) -> DataFrame:
+    return parse_readings(_feed_stream(spark, data_dir), keep=("msg_id", "arrived_at"), min_length=min_length)
 
 
 def jump_alerts_to_topic(
@@ -192,14 +191,16 @@ def jump_alerts_to_topic(
     input_topic: str = "readings",
     output_topic: str = "jump_alerts",
 ) -> DataFrame:
-    """Publish the line stream's jump alerts as CSV messages ``sensor,prev,temp``."""
+    """Publish the line stream's jump alerts as CSV messages ``sensor,prev,temp``.
+
+    Alerts that were published before are not sent again.
+    """
     require_distinct(input_topic, output_topic)
     out = _out(spark, "jump_alert_topic", out_dir)
-    alerts = _jump_alert_stream(spark, data_dir, threshold)
-    value = F.concat_ws(",", csv_text_field(F.col("sensor_id")), double_text(F.col("prev_temp")), double_text(F.col("temp")))
-    records = alerts.select(F.col("msg_id").cast("string").alias("key"), value.alias("value"))
     topic = FolderTopic(f"{out}/topics", output_topic)
-    run_available(topic.write_stream(records), f"{out}/checkpoint")
+    alerts = sensor_jump_alert_stream(spark, data_dir, threshold, f"{out}/alerts")
+    value = F.concat_ws(",", csv_text_field(F.col("sensor_id")), double_text(F.col("prev_temp")), double_text(F.col("temp")))
+    topic.append_new(alerts.select(F.col("msg_id").cast("string").alias("key"), value.alias("value")))
     return topic.read(spark).select(F.col("key").cast("bigint").alias("msg_id"), "value")
 
 
@@ -234,7 +235,7 @@ def reading_feed_to_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     lines = _feed_stream(spark, data_dir, ("msg_id", "arrived_at", "line"))
     checked = validate_lines(lines, keep=("msg_id", "arrived_at", "line"))
     good = routes.keep_rows(checked, F.col("ok"), ["msg_id", "arrived_at", "sensor_id", "ts_sec", "temp"])
-    good = good.withColumn("event_date", F.to_date(F.timestamp_seconds("ts_sec")))
+    good = good.withColumn("event_date", F.to_date(epoch_time("ts_sec")))
     bad = routes.keep_rows(checked, ~F.col("ok"), ["msg_id", "line", "reason"])
     table_w = good.writeStream.format("parquet").partitionBy("event_date").option("path", f"{out}/table")
     quarantine_w = bad.writeStream.format("parquet").option("path", f"{out}/quarantine")
@@ -275,15 +276,8 @@ def sensor_sustained_rise_alerts(
 # ---------------------------------------------------------------- person messages
 
 
-def _person_stream(spark: SparkSession, data_dir: str, dedupe_within: str | None = "1 hour") -> DataFrame:
-    src = read_stream_table(spark, data_dir, "person_messages", ["kafka_partition", "kafka_offset", "kafka_ts", "value"])
-    if dedupe_within:
-        # A repeated delivery is a copy of the whole row, timestamp included,
-        # so it falls inside the watermark and is dropped.
-        src = src.withWatermark("kafka_ts", dedupe_within).dropDuplicatesWithinWatermark(
-            ["kafka_partition", "kafka_offset"]
-        )
-    return src
+def _person_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_stream_table(spark, data_dir, "person_messages", ["kafka_partition", "kafka_offset", "kafka_ts", "value"])
 
 
 def person_messages_to_search_index(
@@ -294,7 +288,7 @@ def person_messages_to_search_index(
     Returns the index's documents read back, one per kept delivery.
     """
     out = _out(spark, "person_index", out_dir)
-    src = _person_stream(spark, data_dir, dedupe_within=None)
+    src = _person_stream(spark, data_dir)
     dec = only_ok(decode_persons(src, keep=("kafka_partition", "kafka_offset")))
     # Every value is a string; the message coordinates ride along for tracing.
     docs = dec.select(
@@ -324,17 +318,22 @@ def person_messages_to_search_index(
 def person_index_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, bulk_size: int = search_index.DEFAULT_BULK_SIZE
 ) -> DataFrame:
-    """One document per person name holding its latest message, upserted by name."""
+    """One document per person name holding its latest message, upserted by name.
+
+    Latest is by message order over all micro-batches, so an old message that
+    turns up late does not replace a newer one.
+    """
     out = _out(spark, "person_upsert", out_dir)
-    use_rocksdb_state(spark)
     src = _person_stream(spark, data_dir)
     dec = only_ok(decode_persons(src, keep=MESSAGE_ORDER)).where(F.col("name").isNotNull())
     transport = search_index.BulkFileTransport(f"{out}/index")
     send_docs = search_index.bulk_writer(transport, "person", ["name", "age", "sex"], "name", upsert=True, bulk_size=bulk_size)
 
+    log = KeyedLog(f"{out}/messages", "name")
+
     def send(batch: DataFrame, batch_id: int) -> None:
         order = F.struct(*[F.col(c) for c in MESSAGE_ORDER])
-        last = batch.groupBy("name").agg(F.max_by(F.struct("age", "sex"), order).alias("m"))
+        last = log.add(batch, batch_id).groupBy("name").agg(F.max_by(F.struct("age", "sex"), order).alias("m"))
         docs = last.select("name", F.col("m.age").cast("string").alias("age"), F.col("m.sex").alias("sex"))
         send_docs(docs, batch_id)
 
@@ -346,31 +345,40 @@ def person_index_upsert(
 def person_messages_to_db_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply person messages to the database table ``person``: update age by name, else insert.
 
-    The table starts as the stored person table. Each micro-batch is folded
-    per name (first sex, last age in message order) and merged: matching rows
-    get the new age and keep their sex; unknown names are inserted. Messages
-    without a name match nothing and are inserted as they are.
+    The table starts as the stored person table. A stored name takes the age of
+    its last message, a new one also the sex of its first, in message order
+    over all micro-batches. Messages without a name match nothing: each is
+    inserted once, known by its position in the topic. So neither repeated
+    messages nor repeated batches change the table. Names and sexes of more
+    than 32,672 characters are refused by the database.
     """
     out = _out(spark, "person_db", out_dir)
+    text = "VARCHAR(32672)"
     target = jdbc.JdbcTable(
         url=f"jdbc:derby:{out}/db;create=true",
         table="person",
         keys=("name",),
-        column_types={"name": "VARCHAR(4000)", "age": "BIGINT", "sex": "VARCHAR(4000)"},
+        column_types={"name": text, "age": "BIGINT", "sex": text, "message": "VARCHAR(64)"},
         driver=jdbc.DERBY_DRIVER,
     )
-    if not jdbc.table_exists(spark, target):
-        jdbc.create_from(read_table(spark, data_dir, PERSON_STORE, ["name", "age", "sex"]), target)
-    src = _person_stream(spark, data_dir)
-    dec = only_ok(decode_persons(src, keep=MESSAGE_ORDER))
+    persons = read_table(spark, data_dir, PERSON_STORE, ["name", "age", "sex"])
+    jdbc.create_from(persons.withColumn("message", F.lit(None).cast("string")), target)
+    dec = only_ok(decode_persons(_person_stream(spark, data_dir), keep=MESSAGE_ORDER))
+    log = KeyedLog(f"{out}/messages", "name")
+    stored_names = persons.select("name").where("name is not null").distinct().withColumn("stored", F.lit(True))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         order = F.struct(*[F.col(c) for c in MESSAGE_ORDER])
-        named = batch.where(F.col("name").isNotNull()).groupBy("name").agg(
+        named = log.add(batch, batch_id).groupBy("name").agg(
             F.max_by(F.struct("age"), order)["age"].alias("age"), F.min_by(F.struct("sex"), order)["sex"].alias("sex")
         )
-        unnamed = batch.where(F.col("name").isNull()).select("name", "age", "sex")
-        jdbc.merge_batch(named.unionByName(unnamed), target, batch_id, update_columns=["age"])
+        named = named.join(stored_names, "name", "left").withColumn("message", F.lit(None).cast("string"))
+        columns = ["name", "age", "sex", "message"]
+        jdbc.merge_batch(named.where("stored").select(columns), target, batch_id, update_columns=["age"])
+        jdbc.merge_batch(named.where("stored is null").select(columns), target, batch_id, update_columns=["age", "sex"])
+        position = F.concat_ws(":", "kafka_partition", "kafka_offset").alias("message")
+        unnamed = batch.where("name is null").select("name", "age", "sex", position).dropDuplicates(["message"])
+        jdbc.merge_batch(unnamed, replace(target, keys=("message",)), batch_id, update_columns=["age"])
 
     run_available(dec.writeStream.foreachBatch(apply), f"{out}/checkpoint")
     return jdbc.read_table(spark, target).select("name", "age", "sex")
@@ -391,10 +399,10 @@ def window_count_avg_to_db(spark: SparkSession, data_dir: str, out_dir: str | No
     use_utc(spark)
     out = _out(spark, "window_db", out_dir)
     routed = lateness.route_late_rows(parsed_feed(spark, data_dir), 10, 3, 60)
-    routed.where(F.col("route") == lateness.LATE).drop("route").write.mode("errorifexists").parquet(f"{out}/late")
+    routed.where(F.col("route") == lateness.LATE).drop("route").write.mode("overwrite").parquet(f"{out}/late")
     accepted = routed.where(F.col("route") != lateness.LATE)
     results = lateness.window_count_avg(accepted, ["sensor_id"], tumbling_end(F.col("ts_sec"), 10)).select(
-        "sensor_id", F.timestamp_seconds("_wend").alias("window_end"), "cnt", "avg_temp"
+        "sensor_id", epoch_time("_wend").alias("window_end"), "cnt", "avg_temp"
     )
     # SQL DOUBLE columns cannot hold NaN, so the mean is stored as its exact
     # decimal text and read back as a double.
@@ -405,33 +413,22 @@ def window_count_avg_to_db(spark: SparkSession, data_dir: str, out_dir: str | No
         column_types={"sensor_id": "VARCHAR(4000)", "window_end": "TIMESTAMP", "cnt": "BIGINT", "avg_temp": "VARCHAR(64)"},
         driver=jdbc.DERBY_DRIVER,
     )
-    if not jdbc.table_exists(spark, target):
-        jdbc.create_from(spark.createDataFrame([], "sensor_id string, window_end timestamp, cnt long, avg_temp string"), target)
+    jdbc.create_from(spark.createDataFrame([], "sensor_id string, window_end timestamp, cnt long, avg_temp string"), target)
     stored = results.withColumn("avg_temp", F.col("avg_temp").cast("string"))
     jdbc.merge_batch(stored, target, 0, update_columns=["cnt", "avg_temp"])
     back = jdbc.read_table(spark, target)
     return back.select("sensor_id", "window_end", "cnt", F.col("avg_temp").cast("double").alias("avg_temp"))
 
 
-def _changelog_stream(spark: SparkSession, data_dir: str, job: str, factory, out_dir: str | None) -> DataFrame:
-    out = _out(spark, job, out_dir)
-    use_rocksdb_state(spark)
-    parsed = parse_readings(_feed_stream(spark, data_dir), keep=("msg_id", "arrived_at"))
-    func, schema, state = factory("sensor_id", ARRIVAL, "msg_id", "temp")
-    changes = parsed.groupBy("sensor_id").applyInPandasWithState(func, schema, state, "append", "NoTimeout")
-    writer = changes.writeStream.format("parquet").option("path", f"{out}/changes").outputMode("append")
-    run_available(writer, f"{out}/checkpoint")
-    back = spark.read.schema(schema).parquet(f"{out}/changes")
-    if "avg_is_nan" in back.columns:
-        back = processors.restore_nan(back, "avg_temp", "avg_is_nan")
-    return back
-
-
 def avg_temp_retract_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running mean temperature per sensor, streamed as a retract change log."""
-    return _changelog_stream(spark, data_dir, "avg_changes", processors.avg_changes, out_dir)
+    out = _out(spark, "avg_changes", out_dir)
+    changes = run_ordered(_parsed_stream(spark, data_dir), "sensor_id", out, feed.arrival_avg_changes)
+    return changes.select("sensor_id", "msg_id", "is_add", "avg_temp")
 
 
 def top2_temp_retract_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running top two temperatures per sensor, streamed as a retract change log."""
-    return _changelog_stream(spark, data_dir, "top2_changes", processors.top2_changes, out_dir)
+    out = _out(spark, "top2_changes", out_dir)
+    changes = run_ordered(_parsed_stream(spark, data_dir), "sensor_id", out, feed.arrival_top2_changes)
+    return changes.select("sensor_id", "msg_id", "is_add", "rank", "temp")

@@ -45,8 +45,8 @@ def read_word_count_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read ``word,count`` lines back; the count follows the last comma."""
     text = spark.read.option("lineSep", "\n").text(path)
     return text.select(
-        F.regexp_extract("value", r"^(.*),([0-9]+)$", 1).alias("word"),
-        F.regexp_extract("value", r"^(.*),([0-9]+)$", 2).cast("bigint").alias("cnt"),
+        F.regexp_extract("value", r"(?s)^(.*),([0-9]+)\z", 1).alias("word"),
+        F.regexp_extract("value", r"(?s)^(.*),([0-9]+)\z", 2).cast("bigint").alias("cnt"),
     )
 
 

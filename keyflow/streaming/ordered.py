@@ -1,0 +1,54 @@
+"""Results that depend on the order of a key's rows, for streams that do not keep it.
+
+Micro-batches follow the order in which files or messages turn up, not the order
+that a rule like "differs from the previous reading" is about. So each micro-batch is
+added to a log, and the results of the keys it touches are computed again from all of
+their rows with the batch operators, which also split hot keys. A later version of a
+key's results replaces the earlier one. Batches are logged under their id, so a batch
+that is repeated after a failure replaces itself.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keyflow.streaming.run import run_available
+
+
+class KeyedLog:
+    """All rows that a stream has delivered so far."""
+
+    def __init__(self, folder: str, key: str):
+        self.folder, self.key = folder, key
+
+    def rows(self, stream: DataFrame) -> DataFrame:
+        """The logged rows with the ``batch_id`` they came in."""
+        schema = stream.select("*", F.lit(0).cast("long").alias("batch_id")).schema
+        return stream.sparkSession.read.schema(schema).parquet(self.folder)
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Log a micro-batch and return all rows up to it of the keys that it holds."""
+        batch.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+        rows = self.rows(batch).where(F.col("batch_id") <= batch_id)
+        touched = rows.where(F.col("batch_id") == batch_id).select(self.key).distinct()
+        return rows.drop("batch_id").join(touched, self.key, "left_semi")
+
+
+def run_ordered(stream: DataFrame, key: str, out: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a stream of keyed rows and return ``compute`` of all rows delivered so far.
+
+    ``compute`` takes whole histories of some keys and returns rows that hold
+    the key. Results and progress are kept under ``out``, so that a later run
+    goes on from there.
+    """
+    log = KeyedLog(f"{out}/rows", key)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        compute(log.add(batch, batch_id)).write.mode("overwrite").parquet(f"{out}/results/batch_id={batch_id}")
+
+    run_available(stream.writeStream.foreachBatch(update), f"{out}/checkpoint")
+    latest = log.rows(stream).groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+    results = stream.sparkSession.read.parquet(f"{out}/results")
+    return results.join(latest, [key, "batch_id"]).drop("batch_id")

@@ -21,143 +21,6 @@ def _rows(pdfs: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
     return pdf.sort_values(list(order), kind="mergesort").reset_index(drop=True)
 
 
-def count_changes(key: str, order: Sequence[str], row_id: str):
-    """Running row count per key as a retract log ``(key, row_id, is_add, cnt)``."""
-    out_schema = f"{key} string, {row_id} long, is_add boolean, cnt long"
-    state_schema = "n long"
-
-    def func(k, pdfs, state):
-        pdf = _rows(pdfs, order)
-        n0 = state.get[0] if state.exists else 0
-        n = n0 + np.arange(1, len(pdf) + 1, dtype="int64")
-        ids = pdf[row_id].to_numpy(dtype="int64")
-        retract = n > 1
-        out = pd.DataFrame(
-            {
-                key: k[0],
-                row_id: np.concatenate([ids[retract], ids]),
-                "is_add": np.concatenate([np.zeros(retract.sum(), dtype=bool), np.ones(len(ids), dtype=bool)]),
-                "cnt": np.concatenate([n[retract] - 1, n]),
-            }
-        )
-        state.update((int(n0 + len(pdf)),))
-        yield out
-
-    return func, out_schema, state_schema
-
-
-def jump_alerts(key: str, order: Sequence[str], row_id: str, value: str, threshold: float, initial: float | None):
-    """``(row_id, key, prev_value, value)`` when consecutive values differ by more than ``threshold``."""
-    out_schema = f"{row_id} long, {key} string, prev_{value} double, {value} double"
-    state_schema = "last double"
-
-    def func(k, pdfs, state):
-        pdf = _rows(pdfs, order)
-        vals = pdf[value].to_numpy(dtype="float64")
-        keep = ~np.isnan(vals)
-        pdf, vals = pdf[keep], vals[keep]
-        if state.exists:
-            first_prev = state.get[0]
-        else:
-            first_prev = np.nan if initial is None else float(initial)
-        prev = np.concatenate([[first_prev], vals[:-1]]) if len(vals) else vals
-        hit = ~np.isnan(prev) & (np.abs(vals - prev) > threshold)
-        if len(vals):
-            state.update((float(vals[-1]),))
-        yield pd.DataFrame(
-            {
-                row_id: pdf[row_id].to_numpy(dtype="int64")[hit],
-                key: pd.Series([k[0]] * int(hit.sum()), dtype=object),
-                f"prev_{value}": prev[hit],
-                value: vals[hit],
-            }
-        )
-
-    return func, out_schema, state_schema
-
-
-def avg_changes(key: str, order: Sequence[str], row_id: str, value: str):
-    """Running mean per key as a retract log; an unchanged mean emits nothing.
-
-    Spark turns pandas NaN into null on the way back, so a NaN mean is also
-    flagged in ``avg_is_nan``; :func:`restore_nan` puts the NaN back.
-    """
-    out_schema = f"{key} string, {row_id} long, is_add boolean, avg_{value} double, avg_is_nan boolean"
-    state_schema = "s double, n long"
-
-    def func(k, pdfs, state):
-        pdf = _rows(pdfs, order)
-        s, n = state.get if state.exists else (0.0, 0)
-        ids, flags, means = [], [], []
-        for rid, x in zip(pdf[row_id].tolist(), pdf[value].tolist()):
-            prev = s / n if n else None
-            s, n = s + x, n + 1
-            cur = s / n
-            if prev is None:
-                ids.append(rid), flags.append(True), means.append(cur)
-            elif not (prev == cur or (np.isnan(prev) and np.isnan(cur))):
-                ids.extend([rid, rid]), flags.extend([False, True]), means.extend([prev, cur])
-        state.update((float(s), int(n)))
-        yield pd.DataFrame(
-            {
-                key: pd.Series([k[0]] * len(ids), dtype=object),
-                row_id: pd.Series(ids, dtype="int64"),
-                "is_add": pd.Series(flags, dtype=bool),
-                f"avg_{value}": pd.Series(means, dtype="float64"),
-                "avg_is_nan": pd.Series([bool(np.isnan(m)) for m in means], dtype=bool),
-            }
-        )
-
-    return func, out_schema, state_schema
-
-
-def restore_nan(df, value_col: str, flag_col: str):
-    """Put NaN back where a pandas function flagged it, and drop the flag."""
-    from pyspark.sql import functions as F
-
-    return df.withColumn(value_col, F.when(F.col(flag_col), F.lit(float("nan"))).otherwise(F.col(value_col))).drop(flag_col)
-
-
-def top2_changes(key: str, order: Sequence[str], row_id: str, value: str):
-    """Running top two per key as a retract log of ``(rank, value)`` rows."""
-    out_schema = f"{key} string, {row_id} long, is_add boolean, rank int, {value} double"
-    state_schema = "r1 double, r2 double"
-
-    def func(k, pdfs, state):
-        pdf = _rows(pdfs, order)
-        r1, r2 = state.get if state.exists else (None, None)
-        rows = []
-        for rid, x in zip(pdf[row_id].tolist(), pdf[value].tolist()):
-            if x is None or np.isnan(x):
-                continue
-            if r1 is not None:
-                rows.append((rid, False, 1, r1))
-            if r2 is not None:
-                rows.append((rid, False, 2, r2))
-            if r1 is None:
-                r1 = x
-            elif x > r1:
-                r1, r2 = x, r1
-            elif r2 is None or x > r2:
-                r2 = x
-            rows.append((rid, True, 1, r1))
-            if r2 is not None:
-                rows.append((rid, True, 2, r2))
-        if r1 is not None:
-            state.update((r1, r2))
-        yield pd.DataFrame(
-            {
-                key: pd.Series([k[0]] * len(rows), dtype=object),
-                row_id: pd.Series([r[0] for r in rows], dtype="int64"),
-                "is_add": pd.Series([r[1] for r in rows], dtype=bool),
-                "rank": pd.Series([r[2] for r in rows], dtype="int32"),
-                value: pd.Series([r[3] for r in rows], dtype="float64"),
-            }
-        )
-
-    return func, out_schema, state_schema
-
-
 def sustained_rise_processing_time(key: str, order: Sequence[str], value: str, duration_ms: int, initial: float = 0.0):
     """Rise-then-no-fall alerts on processing time, with a state timeout as the timer.
 

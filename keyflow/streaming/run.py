@@ -20,26 +20,21 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float = 900.0, name: str | None = None) -> None:
-    """Start ``writer`` with ``availableNow``, wait for it to finish, surface errors."""
+def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
+    """Start ``writer`` with ``availableNow`` and wait until all available input is processed."""
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         w = w.queryName(name)
     query = w.start()
     try:
-        finished = query.awaitTermination(timeout_s)
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
-    err = query.exception()
-    if err is not None:
-        raise RuntimeError(f"streaming query failed: {err}")
-    if not finished:
-        raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
 
 
 def run_with_timers(
-    writer: DataStreamWriter, checkpoint: str, settle_s: float, interval: str = "1 second", timeout_s: float = 900.0
+    writer: DataStreamWriter, checkpoint: str, settle_s: float, interval: str = "1 second"
 ) -> None:
     """Run a query whose state has processing-time timeouts, then stop it.
 
@@ -54,7 +49,7 @@ def run_with_timers(
     start = time.time()
     try:
         seen_rows = drained = False
-        while not drained and query.isActive and time.time() - start < timeout_s:
+        while not drained and query.isActive:
             time.sleep(0.5)
             for p in query.recentProgress:
                 if p["numInputRows"] > 0:
