@@ -7,7 +7,7 @@ live beside the job code as module constants; this module only collects them.
 
 from __future__ import annotations
 
-from keyflow.plans import feed, messages, readings_table, text_jobs
+from keyflow.plans import feed, messages, readings_table, reports, text_jobs
 
 
 def reference_sql() -> dict[str, str]:
@@ -32,5 +32,8 @@ def reference_sql() -> dict[str, str]:
         "person_message_decode": messages.PERSON_MESSAGE_DECODE_SQL,
         "person_messages_to_search_index": messages.PERSON_INDEX_DOCUMENTS_SQL,
         "person_index_upsert": messages.LATEST_PERSON_DOCUMENTS_SQL,
+        "sensor_daily_report": reports.SENSOR_DAILY_REPORT_SQL,
+        "late_window_backfill": reports.LATE_WINDOW_BACKFILL_SQL,
+        "startup_daily_active_devices_exact": reports.DAILY_ACTIVE_DEVICES_SQL,
         **feed.reference_sql(),
     }

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from keyflow.session import table_path
 
@@ -33,7 +33,7 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str | Column] | None = None) -> DataFrame:
     """The Parquet table ``name`` of ``data_dir``, projected to ``columns``."""
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
