@@ -8,18 +8,18 @@ it has met and asks the tokenizers library only for new ones.
 
 from __future__ import annotations
 
-import itertools
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import SparkSession
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Words a worker remembers before it starts afresh; bounds its memory.
-WORDS_KEPT = 1_500_000
+WORDS_KEPT = 1_200_000
 # Characters encoded at a time; longer texts are taken in parts cut at spaces.
 CHARS_AT_A_TIME = 2_000_000
+SIGNS = (".", ",")
 
 _encoders: dict[int, WordEncoder] = {}
 
@@ -44,8 +44,32 @@ def worker_encoder(shared) -> WordEncoder:
     return _encoders[key]
 
 
+class WordCache:
+    """Encodes texts by looking up their words; ``learn`` returns the ids of new ones as bytes."""
+
+    def __init__(self, split: Callable[[str], list[str]], learn: Callable[[list[str]], Iterable[bytes]], kept: int):
+        self.split, self.learn, self.kept = split, learn, kept
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        words = [self.split(text) for text in texts]
+        found = [list(map(self.known.get, part)) for part in words]
+        open_ = [i for i, ids in enumerate(found) if None in ids]
+        new = {word for i in open_ for word, ids in zip(words[i], found[i]) if ids is None}
+        if len(self.known) + len(new) > self.kept:
+            self.known = {}
+            open_ = [i for i, ids in enumerate(found) if None in ids]
+            new = {word for i in open_ for word in words[i]}
+        if new:
+            new = list(new)
+            self.known.update(zip(new, self.learn(new)))
+            for i in open_:
+                found[i] = list(map(self.known.__getitem__, words[i]))
+        return [np.frombuffer(b"".join(ids), np.uint32) for ids in found]
+
+
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of each word."""
+    """Encodes texts with the tokenizers library and remembers the ids of each word."""
 
     def __init__(self, definition: str, words_kept: int = WORDS_KEPT):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -53,18 +77,14 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.words_kept = words_kept
         vocab = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
         self.ends_word[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
         self.ignores_case = self._call(["A"]) == self._call(["a"])
-        self._forget()
-
-    def _forget(self) -> None:
-        self.slot: dict[str, int] = {}
-        self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.sign_ids = {sign: np.array(self._call([sign])[0], np.uint32).tobytes() for sign in SIGNS}
+        self.forms: dict[str, bytes] = {}
+        self.words_kept = words_kept
+        self.cache = WordCache(self._split, self._learn, words_kept)
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, in order; a null text counts as empty."""
@@ -73,65 +93,60 @@ class WordEncoder:
         for text in texts:
             text = text or ""
             if len(text) > CHARS_AT_A_TIME:
-                yield from self._encode_batch(batch)
-                yield np.concatenate([x for part in _parts(text) for x in self._encode_batch([part])])
+                yield from self.cache.encode(batch)
+                yield np.concatenate([self.cache.encode([part])[0] for part in text_parts(text)])
                 batch, size = [], 0
                 continue
             batch.append(text)
             size += len(text)
             if size > CHARS_AT_A_TIME:
-                yield from self._encode_batch(batch)
+                yield from self.cache.encode(batch)
                 batch, size = [], 0
-        yield from self._encode_batch(batch)
-
-    def _encode_batch(self, texts: list[str]) -> list[np.ndarray]:
-        if not texts:
-            return []
-        # The tokenizer ignores case; lower-casing plain ASCII first makes more words repeat.
-        texts = [text.lower() if self.ignores_case and text.isascii() else text for text in texts]
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        words = list(itertools.chain.from_iterable(split))
-        slots = list(map(self.slot.get, words))
-        if None in slots:
-            new = list({word for word, slot in zip(words, slots) if slot is None})
-            if len(self.slot) + len(new) > self.words_kept and self.slot:
-                self._forget()
-                new = list(set(words))
-            self._learn(new)
-            slots = list(map(self.slot.__getitem__, words))
-        at = np.array(slots, np.int64)
-        lengths = self.lengths[at]
-        ends = np.cumsum(lengths)
-        flat = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends + lengths, lengths)]
-        last_word = np.cumsum([len(words) for words in split]) - 1
-        return np.split(flat, ends[last_word][:-1])
-
-    def _learn(self, words: list[str]) -> None:
-        # Letters are one unit for the tokenizer, a closing comma or full stop is
-        # another, and every unit ends with one word-ending id. So words of this
-        # kind can be encoded as one text and told apart by counting those ids.
-        plain = [word for word in words if (word[:-1] if word[-1:] in (".", ",") else word).isalpha()]
-        other = list(set(words).difference(plain))
-        units = np.cumsum([2 if word[-1] in ".," else 1 for word in plain], dtype=np.int64)
-        ids = np.array(self._call([" ".join(plain)])[0], np.uint32)
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) == (units[-1] if plain else 0):
-            ends = ends[units - 1]
-        else:  # normalising split some word
-            plain, other, ids, ends = [], words, ids[:0], ends[:0]
-        rest = self._call(other) if other else []
-        lengths = np.concatenate([np.diff(ends, prepend=0), np.fromiter(map(len, rest), np.int64, len(rest))])
-        ids = np.concatenate([ids, np.fromiter(itertools.chain.from_iterable(rest), np.uint32)])
-        self.slot.update(zip(plain + other, range(len(self.slot), len(self.slot) + len(words))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, ids])
+        yield from self.cache.encode(batch)
+
+    def _split(self, text: str) -> list[str]:
+        # The tokenizer ignores case, and lower-casing makes more words repeat. It is
+        # safe to do so first in texts without combining marks.
+        if self.ignores_case and is_latin(text):
+            text = text.lower()
+        return text.replace("\n", " ").split(" ")
+
+    def _learn(self, words: list[str]) -> Iterable[bytes]:
+        # For the tokenizer letters are one unit and a closing comma or full stop
+        # is another. So many new words are an old one with another sign.
+        plain = [word[:-1] if word[-1:] in SIGNS else word for word in words]
+        self._encode_forms(list({form for form in plain if form.isalpha() and form not in self.forms}))
+        rest = [word for word, form in zip(words, plain) if form not in self.forms]
+        other = {word: np.array(ids, np.uint32).tobytes() for word, ids in zip(rest, self._call(rest))}
+        return [
+            self.forms[form] + self.sign_ids.get(word[-1], b"") if form in self.forms else other[word]
+            for word, form in zip(words, plain)
+        ]
+
+    def _encode_forms(self, forms: list[str]) -> None:
+        """Remember the ids of plain words, encoded as one text and told apart by their word-ending ids."""
+        if len(self.forms) + len(forms) > self.words_kept:
+            self.forms.clear()
+        ids = np.array(self._call([" ".join(forms)])[0], np.uint32)
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        if len(ends) == len(forms):  # else normalising split some word
+            whole = ids.tobytes()
+            self.forms.update((form, whole[a:b]) for form, a, b in zip(forms, [0, *ends], ends))
 
     def _call(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-def _parts(text: str) -> Iterator[str]:
+def is_latin(text: str) -> bool:
+    """Whether all characters are in Latin-1, which has no combining marks."""
+    try:
+        return text.encode("latin-1") is not None
+    except UnicodeEncodeError:
+        return False
+
+
+def text_parts(text: str) -> Iterator[str]:
+    """A long text in parts that begin at spaces."""
     start = 0
     while start < len(text):
         end = text.find(" ", start + CHARS_AT_A_TIME)
