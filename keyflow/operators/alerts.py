@@ -54,6 +54,8 @@ def jump_alerts(
     return d.where(F.col(prev_col).isNotNull() & ~F.isnan(change) & (change > F.lit(float(threshold))))
 
 
+# Pandas calls per shuffle partition that small keys are dealt to.
+KEYS_CALLS_PER_TASK = 4
 ALERT_SCHEMA_FIELDS = "armed_at long, fired_at long"
 
 
@@ -214,6 +216,7 @@ def sustained_rise_alerts(
         key,
         chunk_col,
         (F.col(chunk_col) == F.max(chunk_col).over(w)).alias("_last_chunk"),
+        (F.count(F.lit(1)).over(w) == 1).alias("_only_chunk"),
         F.lead(chunk_col).over(w.orderBy(chunk_col)).alias("_next_chunk"),
     )
     followed = chunks.where(~F.col("_last_chunk")).select(key, chunk_col, "_next_chunk")
@@ -279,9 +282,15 @@ def sustained_rise_alerts(
             }
         )
 
+    def emit_each(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([emit(rows) for _, rows in pdf.groupby([key, chunk_col], sort=False)])
+
+    # Keys with one chunk are small: many of them share a call.
     with_entry = rows.join(entries, on=[key, chunk_col], how="inner")
+    calls = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * KEYS_CALLS_PER_TASK
+    call = F.when(F.col("_only_chunk"), F.pmod(F.xxhash64(key), F.lit(calls))).otherwise(F.xxhash64(key, chunk_col))
     schema = f"{key} string, {ALERT_SCHEMA_FIELDS}"
-    return with_entry.groupBy(key, chunk_col).applyInPandas(emit, schema)
+    return with_entry.groupBy(call.alias("_call")).applyInPandas(emit_each, schema)
 
 
 def rise_message(key: Column, duration_text: Column) -> Column:

@@ -27,15 +27,25 @@ def with_chunk(
     target_rows: int = DEFAULT_TARGET_ROWS,
     width: int | None = None,
     sizing: DataFrame | None = None,
+    key: str | None = None,
 ) -> DataFrame:
     """Add ``chunk_col``, an order-monotone bucket of ``order_value``.
 
     With ``width`` the buckets are fixed ranges of the order value; otherwise
     the width is sized from the data (or from ``sizing``, a cheaper frame
-    with the same column) to about ``target_rows`` rows per bucket.
+    with the same column) to about ``target_rows`` rows per bucket. With
+    ``key`` only keys of more than ``target_rows`` rows are cut; any other key
+    stays whole in bucket 0, so there are about as many groups as keys.
     """
     if width is not None:
         bucket = fixed_buckets(order_value, width)
     else:
         bucket = order_buckets(df, order_value, target_rows, sizing)
-    return df.withColumn(chunk_col, bucket)
+    if bucket is None:
+        return df.withColumn(chunk_col, F.lit(0).cast("bigint"))
+    if key is None:
+        return df.withColumn(chunk_col, bucket)
+    # There are at most as many large keys as buckets.
+    large = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > target_rows)
+    cut = df.join(F.broadcast(large), key, "left")
+    return cut.withColumn(chunk_col, F.when(F.col("_rows").isNull(), F.lit(0)).otherwise(bucket).cast("bigint")).drop("_rows")

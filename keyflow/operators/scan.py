@@ -71,8 +71,8 @@ class Running:
 
 def order_buckets(
     df: DataFrame, value: Column, target_rows: int = DEFAULT_TARGET_ROWS, sizing: DataFrame | None = None
-) -> Column:
-    """An order-monotone bucket of ``value`` with about ``target_rows`` rows each.
+) -> Column | None:
+    """An order-monotone bucket of ``value`` with about ``target_rows`` rows each; None if one is enough.
 
     Runs one small aggregate over ``value`` to size the buckets: the count and
     the 1% and 99% percentiles, so a few wild values (a clock decades off)
@@ -88,8 +88,8 @@ def order_buckets(
         F.count(v).alias("n"),
     ).first()
     q, n = stats["q"], stats["n"]
-    if not q or n == 0 or q[0] is None:
-        return F.lit(0).cast("bigint")
+    if not q or n <= target_rows or q[0] is None:
+        return None
     lo, hi = float(q[0]), float(q[1])
     span = max(hi - lo, 0.0) + 1.0
     # 98% of the rows lie in [lo, hi].

@@ -321,7 +321,7 @@ def trailing_count_avg(
         df, F.col("ts_sec") < F.col("max_before") - delay_sec, target_rows=target_rows,
         sizing=_arrivals(spark, data_dir),
     )
-    kept = materialize(with_chunk(kept, F.col("ts_sec"), "_chunk", target_rows, sizing=_event_times(spark, data_dir)))
+    kept = materialize(with_chunk(kept, F.col("ts_sec"), "_chunk", target_rows, sizing=_event_times(spark, data_dir), key="sensor_id"))
     out = windows.trailing_count_avg(kept, "sensor_id", ["ts_sec", "msg_id"], "_chunk", "temp", preceding)
     return out.select("msg_id", "sensor_id", epoch_time("ts_sec").alias("ts"), "cnt", "avg_temp")
 
@@ -341,7 +341,7 @@ def _event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arrival_chunked(df: DataFrame, target_rows: int, sizing: DataFrame | None = None) -> DataFrame:
-    return with_chunk(df, arrival_micros("arrived_at"), "_chunk", target_rows, sizing=sizing)
+    return with_chunk(df, arrival_micros("arrived_at"), "_chunk", target_rows, sizing=sizing, key="sensor_id")
 
 
 def jump_alerts_in_arrival_order(
@@ -404,7 +404,7 @@ def sustained_rise_alerts_arrival_clock(
     use_utc(spark)
     df = alerts.usable(parsed_feed(spark, data_dir, min_length=20), "sensor_id", "temp")
     df = df.withColumn("_clock", arrival_micros("arrived_at"))
-    df = with_chunk(df, F.col("_clock"), "_chunk", target_rows, sizing=_arrivals(spark, data_dir).select(arrival_micros("arrived_at").alias("_clock")))
+    df = with_chunk(df, F.col("_clock"), "_chunk", target_rows, sizing=_arrivals(spark, data_dir).select(arrival_micros("arrived_at").alias("_clock")), key="sensor_id")
     fired = alerts.sustained_rise_alerts(
         df, "sensor_id", ["_clock", "msg_id"], "_chunk", "_clock", duration_sec * 1_000_000, "temp", initial
     )

@@ -124,7 +124,7 @@ def top_n_temp_per_sensor(spark: SparkSession, data_dir: str, n: int = 2, pad: b
 
 
 def _file_ordered(df: DataFrame, target_rows: int) -> DataFrame:
-    return with_chunk(df, F.col("line_no"), "_chunk", target_rows)
+    return with_chunk(df, F.col("line_no"), "_chunk", target_rows, key="sensor_id")
 
 
 def jump_alert_history(
@@ -154,7 +154,7 @@ def trailing_count_avg_history(
     """Count and mean over each row and the rows before it, per sensor in event-time order."""
     use_utc(spark)
     df = readings_table(spark, data_dir, None).where(F.col("sensor_id").isNotNull() & F.col("ts_sec").isNotNull())
-    df = with_chunk(df, F.col("ts_sec"), "_chunk", target_rows)
+    df = with_chunk(df, F.col("ts_sec"), "_chunk", target_rows, key="sensor_id")
     out = windows.trailing_count_avg(df, "sensor_id", ["ts_sec", "line_no"], "_chunk", "temp", preceding)
     return out.select("line_no", "sensor_id", epoch_time("ts_sec").alias("ts"), "cnt", "avg_temp")
 
@@ -198,7 +198,7 @@ def sustained_rise_alerts_event_time(
 ) -> DataFrame:
     """Rise-then-no-fall alerts with event time (``ts_sec``) as the timer clock."""
     df = alerts.usable(readings_table(spark, data_dir, None), "sensor_id", "temp", "ts_sec")
-    df = with_chunk(df, F.col("ts_sec"), "_chunk", target_rows)
+    df = with_chunk(df, F.col("ts_sec"), "_chunk", target_rows, key="sensor_id")
     fired = alerts.sustained_rise_alerts(
         df, "sensor_id", ["ts_sec", "line_no"], "_chunk", "ts_sec", duration_sec, "temp", initial, flush=True
     )

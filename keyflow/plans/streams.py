@@ -79,7 +79,7 @@ def sensor_count_retract_stream(spark: SparkSession, data_dir: str, out_dir: str
     rows = _readings_stream(spark, data_dir).where(F.col("sensor_id").isNotNull()).select("sensor_id", "line_no")
 
     def changes(rows: DataFrame) -> DataFrame:
-        rows = with_chunk(rows, F.col("line_no"), "_chunk")
+        rows = with_chunk(rows, F.col("line_no"), "_chunk", key="sensor_id")
         return changelog.count_changes(rows, "sensor_id", ["line_no"], "_chunk", "line_no")
 
     return run_ordered(rows, "sensor_id", out, changes).select("sensor_id", "line_no", "is_add", "cnt")
