@@ -78,7 +78,7 @@ WINDOW w AS (PARTITION BY sensor_id ORDER BY ts_sec, line_no ROWS BETWEEN 2 PREC
 SENSOR_WINDOW_SUMMARY_SQL = """
 SELECT sensor_id, to_timestamp(ts_sec - (ts_sec % 10 + 10) % 10 + 10) AS window_end,
        count(*) AS cnt, avg(temp) AS avg_temp,
-       CASE WHEN bool_or(isnan(temp)) THEN 'NaN'::DOUBLE ELSE min(temp) END AS min_temp,
+       min(temp) AS min_temp,
        arg_max(ts_sec, line_no) AS last_ts_sec
 FROM readings
 WHERE sensor_id IS NOT NULL AND ts_sec IS NOT NULL
