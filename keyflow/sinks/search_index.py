@@ -5,17 +5,19 @@ sent from the executors (``foreachPartition``), never through the driver.
 An action is either ``index`` (new document, optional id) or ``update`` with
 ``doc_as_upsert`` (one document per id, replaced on every write).
 
-The transport is pluggable. :class:`BulkFileTransport` stores every request as
-a newline-delimited JSON file named by batch, partition and request number, so
-a replayed batch rewrites the same files; :func:`read_index` folds the stored
+The transport is pluggable. :class:`BulkFileTransport` stores the requests of a
+partition in one newline-delimited JSON file named by batch and partition, so a
+replayed batch rewrites the same files; :func:`read_index` folds the stored
 requests into the index's current documents.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,27 +26,30 @@ DEFAULT_BULK_SIZE = 10
 
 
 class BulkFileTransport:
-    """Stores bulk requests as NDJSON files under ``root/index``.
+    """Stores bulk requests as NDJSON files under ``root/index``, with an empty line between requests.
 
     Files are written through ``pyarrow.fs``, so ``root`` may be a local path
-    or a shared-storage URI that every executor can reach. Each request is
+    or a shared-storage URI that every executor can reach. Each file is
     written to a temporary name and moved into place, so a reader never sees
-    half a request, and a replayed batch replaces its own files.
+    half a file, and a replayed batch replaces its own files.
     """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def send(self, index: str, batch_id: int, partition: int, request_no: int, body: str) -> None:
+    def send(self, index: str, batch_id: int, partition: int, requests: Iterable[str]) -> None:
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(self.root if "://" in self.root else os.path.abspath(self.root))
+        # Hadoop writes local paths as file:/x, which is no URI for others.
+        root = re.sub(r"^file:/+", "file:///", self.root)
+        filesystem, base = pafs.FileSystem.from_uri(root if "://" in root else os.path.abspath(root))
         folder = f"{base}/{index}"
         filesystem.create_dir(folder, recursive=True)
-        name = f"bulk-{batch_id:012d}-{partition:06d}-{request_no:09d}.ndjson"
+        name = f"bulk-{batch_id:012d}-{partition:06d}.ndjson"
         tmp = f"{folder}/.{name}.tmp"
         with filesystem.open_output_stream(tmp) as out:
-            out.write(body.encode("utf-8"))
+            for i, request in enumerate(requests):
+                out.write(("\n" * bool(i) + request).encode("utf-8"))
         filesystem.move(tmp, f"{folder}/{name}")
 
 
@@ -62,7 +67,11 @@ class HttpBulkTransport:
         self.retries = retries
         self.timeout_s = timeout_s
 
-    def send(self, index: str, batch_id: int, partition: int, request_no: int, body: str) -> None:
+    def send(self, index: str, batch_id: int, partition: int, requests: Iterable[str]) -> None:
+        for request in requests:
+            self._post(index, request)
+
+    def _post(self, index: str, body: str) -> None:
         import time
         import urllib.request
 
@@ -100,22 +109,19 @@ def bulk_writer(
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function sending the batch's rows as bulk requests."""
 
+    def bulk_requests(rows: Iterable) -> Iterator[str]:
+        while some := list(itertools.islice(rows, bulk_size)):
+            docs = [({c: row[c] for c in doc_columns}, None if id_column is None else row[id_column]) for row in some]
+            yield "".join(_bulk_lines(index, doc, doc_id, upsert) for doc, doc_id in docs)
+
     def send_partition(batch_id: int) -> Callable[[Iterable], None]:
         def run(rows: Iterable) -> None:
             from pyspark import TaskContext
 
-            part = TaskContext.get().partitionId()
-            buf: list[str] = []
-            request_no = 0
-            for row in rows:
-                doc = {c: row[c] for c in doc_columns}
-                doc_id = None if id_column is None else row[id_column]
-                buf.append(_bulk_lines(index, doc, doc_id, upsert))
-                if len(buf) == bulk_size:
-                    transport.send(index, batch_id, part, request_no, "".join(buf))
-                    buf, request_no = [], request_no + 1
-            if buf:
-                transport.send(index, batch_id, part, request_no, "".join(buf))
+            rows = iter(rows)
+            if (first := next(rows, None)) is not None:
+                requests = bulk_requests(itertools.chain([first], rows))
+                transport.send(index, batch_id, TaskContext.get().partitionId(), requests)
 
         return run
 
@@ -130,10 +136,10 @@ def read_index(spark: SparkSession, root: str, index: str, doc_schema: str) -> D
     """The documents of ``index`` after applying every stored bulk request in order.
 
     Documents without an id are kept one per action; documents with an id
-    keep the last version written (by batch, partition, request and line).
+    keep the last version written (by batch, partition and line).
     """
     files = spark.read.text(os.path.join(root, index), wholetext=True).withColumn("_file", F.input_file_name())
-    lines = files.select("_file", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("_line", "_text"))
+    lines = files.select("_file", F.posexplode(F.filter(F.split("value", "\n"), lambda line: line != "")).alias("_line", "_text"))
     action = lines.where(F.col("_line") % 2 == 0).select("_file", (F.col("_line") / 2).cast("int").alias("_n"), "_text")
     body = lines.where(F.col("_line") % 2 == 1).select(
         "_file", ((F.col("_line") - 1) / 2).cast("int").alias("_n"), F.col("_text").alias("_body")

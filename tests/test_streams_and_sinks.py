@@ -59,12 +59,13 @@ def test_db_and_index_upserts_match_counts_and_replays(spark, odd, tmp_path):
     assert bag(streams.sensor_count_db_upsert(spark, odd, out).collect()) == counts
     # Starting again from the same checkpoint and table leaves the table unchanged.
     assert bag(streams.sensor_count_db_upsert(spark, odd, out).collect()) == counts
-    ix = str(tmp_path / "ix")
+    ix = f"file:{tmp_path}/ix"
     docs = streams.sensor_count_index_upsert(spark, odd, ix).collect()
     assert bag([(d.id, d["count"]) for d in docs]) == counts and all(d.doc_id == d.id for d in docs)
-    for f in glob.glob(f"{ix}/index/sensor/*.ndjson"):
+    for f in glob.glob(f"{tmp_path}/ix/index/sensor/*.ndjson"):
         with open(f, encoding="utf-8") as fh:
-            assert len(fh.read().splitlines()) <= 20  # at most 10 actions per request
+            requests = fh.read().split("\n\n")
+        assert all(len(request.splitlines()) <= 20 for request in requests)  # at most 10 actions each
 
 
 def test_person_index_holds_one_document_per_kept_delivery(spark, odd, tmp_path):
