@@ -47,8 +47,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def in_known_language(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose language is recognised with a score of ``least`` or more."""
+def in_known_language(docs: DataFrame, least: float = 0.0) -> DataFrame:
+    """The rows of ``docs`` whose language is recognised with a score of ``least`` or more.
+
+    By default only texts without a letter go: a short or mixed text can have a
+    low score and still be good.
+    """
     small_batches(docs.sparkSession)
     found = language(held_in_model(docs), F.col("text"))
     return docs.filter((found["lang_pred"] != UNKNOWN) & (found["score"] >= least))
