@@ -8,10 +8,14 @@ order. Candidates are then aligned, and linked if the shingles they have in
 common, in order, are at least ``SIMILARITY`` of all their shingles.
 
 Identical word sequences are handled as one text throughout. In a bucket each text
-is compared with one member only, never with all. Buckets whose texts are not all
-in one class by then go into further rounds with a few other members, until a
-round finds no new link. So large classes come out whole, although most of their
-pairs are never formed.
+is compared with one member at first. Buckets whose texts are not all in one class
+by then are compared completely if they are small. Large ones go into further rounds
+with a few other members, until a round finds few new links. So large classes come
+together, although most of their pairs are never formed.
+
+Large buckets can still hold several classes, as many texts may share a long passage
+and little else. Their texts are then matched by their rarest shingles, of which two
+texts that are alike always share one. This last step misses no pair.
 """
 
 from __future__ import annotations
@@ -38,8 +42,16 @@ SIMILARITY = 0.8
 # so all bands miss it with (1 - 0.41) ** 20, below 1 in 10,000.
 BANDS = 20
 KEPT = 4
-# Orders by which later rounds choose members of a bucket to compare with.
+# Share of the shingles of two texts together that must match.
+MATCHED = SIMILARITY / (1 + SIMILARITY)
+# Orders by which later rounds choose members of a large bucket to compare with.
 ENDS = 8
+# Buckets of at most so many texts are compared completely.
+SMALL_BUCKET = 2 * ENDS
+# Such rounds go on while more than one in so many pairs is alike.
+WORTHWHILE = 10
+# Shingles are counted by this many leading bits of their 32.
+COUNTED_BITS = 20
 
 WORD = re.compile(r"\w+")
 _numbers = np.random.default_rng(20).integers(1, 2**63, (2, BANDS), dtype=np.uint64)
@@ -175,8 +187,8 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 def linked_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """``node, class`` for every text that is like another one."""
     banded = texts.select("text", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("text").alias("first"), F.max("text").alias("last"))
-    shared = stored(shared.filter("first < last").select("band"), "near_copies")
+    shared = banded.groupBy("band").agg(F.min("text").alias("first"), F.max("text").alias("last"), F.count("*").alias("size"))
+    shared = stored(shared.filter("first < last").select("band", (F.col("size") <= SMALL_BUCKET).alias("small")), "near_copies")
     met = stored(banded.join(shared, "band"), "near_copies")
     sequences = stored(sequences_of(docs, texts.join(met, "text", "left_semi")), "near_copies")
     compared = classes = None
@@ -184,12 +196,19 @@ def linked_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
         pairs = pairs_to_compare(met, classes, order)
         pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "near_copies")
         links = stored(alike_pairs(pairs, sequences), "near_copies")
+        settled = order > 0 and links.count() * WORTHWHILE <= pairs.count()
         if classes is not None:
-            if links.isEmpty():
-                return classes
             links = links.union(classes)  # each text with the first of its class stands for older links
         compared = pairs if compared is None else compared.union(pairs)
         classes = connected_classes(links)
+        if settled:
+            break
+    rest = stored(unsettled_texts(met, classes), "near_copies")
+    if rest.isEmpty():
+        return classes
+    pairs = stored(pairs_by_rare_shingles(rest, sequences).join(compared, ["a", "b"], "left_anti"), "near_copies")
+    links = stored(alike_pairs(pairs, sequences), "near_copies")
+    return classes if links.isEmpty() else connected_classes(links.union(classes))
 
 
 def sequences_of(docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -205,33 +224,101 @@ def sequences_of(docs: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.join(wanted, "row_key").select("text", "words").mapInArrow(cut, "text long, shingles binary")
 
 
+def with_classes(met: DataFrame, classes: DataFrame) -> DataFrame:
+    """``met`` with the class of each text, which is the text itself if it has no link."""
+    members = met.join(classes, F.col("text") == F.col("node"), "left")
+    return members.select("text", "band", "small", F.coalesce("class", "text").alias("class"))
+
+
 def pairs_to_compare(met: DataFrame, classes: DataFrame | None, order: int) -> DataFrame:
-    """Pairs of each text with a few members of its buckets that are not in its class.
+    """Pairs of each text with members of its buckets that are not in its class.
 
     Those are the first by one order at the start, when nearly all texts of a
-    class find each other, and the first and last by ``ENDS`` other orders later.
+    class find each other. Later they are all members of a small bucket, once,
+    and the first and last of a large one by ``ENDS`` other orders.
     """
-    if classes is None:
-        members = met.withColumn("class", F.col("text"))
-    else:
-        members = met.join(classes, F.col("text") == F.col("node"), "left")
-        members = members.select("text", "band", F.coalesce("class", "text").alias("class"))
-    members = stored(members, "near_copies")
+    members = met.withColumn("class", F.col("text")) if classes is None else with_classes(met, classes)
+    members = stored(members if order < 2 else members.filter("not small"), "near_copies")
 
     def place(seed: int) -> Column:
         return F.struct(F.xxhash64("text", F.lit(seed)).alias("place"), "text", "class")
 
     seeds = range(ENDS * order, ENDS * (order + 1))
     ends = [F.min(place(0))] if classes is None else [end(place(seed)) for seed in seeds for end in (F.min, F.max)]
-    ends = members.groupBy("band").agg(
+    chosen = members if classes is None else members.filter("not small")
+    ends = chosen.groupBy("band").agg(
         F.array_distinct(F.array(*ends)).alias("ends"), F.min("class").alias("a"), F.max("class").alias("b")
     )
     ends = ends.filter("a < b").select("band", F.explode("ends").alias("end"))
-    ends = stored(ends.select("band", F.col("end.text").alias("other"), F.col("end.class").alias("other_class")), "near_copies")
+    ends = ends.select("band", F.col("end.text").alias("other"), F.col("end.class").alias("other_class"))
+    if classes is not None:
+        ends = ends.union(members.filter("small").select("band", "text", "class"))
+    ends = stored(ends, "near_copies")
     pairs = members.join(ends, (members["band"] == ends["band"]) & (F.col("class") != F.col("other_class")))
     return pairs.select(F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b")).distinct()
 
 
+def unsettled_texts(met: DataFrame, classes: DataFrame) -> DataFrame:
+    """``text, class`` of the texts in large buckets that hold more than one class."""
+    members = stored(with_classes(met.filter("not small"), classes), "near_copies")
+    several = members.groupBy("band").agg(F.min("class").alias("a"), F.max("class").alias("b")).filter("a < b")
+    return members.join(several, "band", "left_semi").select("text", "class").distinct()
+
+
+def pairs_by_rare_shingles(texts: DataFrame, sequences: DataFrame) -> DataFrame:
+    """All pairs of different classes that can be alike, by the shingles few texts have.
+
+    Put the shingles of all texts in one order. From the first shingle that two
+    texts have in common, both must have as many left as they need to share. So
+    it is among the first fifth of each text and the first ninth of the shorter
+    one. With rare shingles first, texts that share only a common passage do not
+    meet. The order has to be the same for all texts, but counts may be rough.
+    """
+    sequences = sequences.join(texts, "text").select("text", "class", "shingles")
+    counts = shingle_counts(sequences)
+
+    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, group, items in zip(*(column.to_pylist() for column in batch.columns)):
+                size = len(items) // 4
+                values = np.unique(np.frombuffer(items, np.uint32))
+                found = counts[values >> (32 - COUNTED_BITS)]
+                order = np.argsort(found, kind="stable")
+                left = np.arange(len(values), 0, -1)
+                use = (left >= SIMILARITY * size - 1e-9) & (found[order] > 1)  # one that no other text has joins nothing
+                columns = [np.full(use.sum(), x) for x in (text, group, size)] + [values[order][use].astype(np.int64), left[use]]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["text", "class", "size", "shingle", "left"])
+
+    longer = stored(sequences.mapInArrow(leading, "text long, class long, size long, shingle long, left long"), "near_copies")
+    shorter = longer.filter(F.col("left") >= 2 * MATCHED * F.col("size") - 1e-9)
+    # Classes meet before their texts do, so that no pair within a class is formed.
+    classes = shorter.select("shingle", "class").distinct().join(
+        longer.select("shingle", F.col("class").alias("other_class")).distinct(), "shingle"
+    )
+    one = shorter.select("shingle", "class", F.col("text").alias("one"), F.col("size").alias("one_size"), F.col("left").alias("one_left"))
+    other = longer.withColumnRenamed("class", "other_class")
+    pairs = classes.filter("class <> other_class").join(one, ["shingle", "class"]).join(other, ["shingle", "other_class"])
+    pairs = pairs.filter(F.least("one_left", "left") >= MATCHED * (F.col("one_size") + F.col("size")) - 1e-9)
+    return pairs.select(F.least("one", "text").alias("a"), F.greatest("one", "text").alias("b")).distinct()
+
+
+def shingle_counts(sequences: DataFrame) -> np.ndarray:
+    """For each value of a shingle's leading bits, how often texts have such shingles."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTED_BITS, np.int64)
+        for batch in batches:
+            for items in batch.column("shingles").to_pylist():
+                np.add.at(counts, np.unique(np.frombuffer(items, np.uint32)) >> (32 - COUNTED_BITS), 1)
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "times"])
+
+    found = sequences.mapInArrow(count, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    counts[found["slot"].to_numpy()] = found["times"].to_numpy()
+    return counts
+
+
 def alike_pairs(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
     """The pairs whose texts are alike."""
 
@@ -254,7 +341,7 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     band are ignored. As no shingle occurs twice, the best alignment of the rest
     is their longest increasing subsequence.
     """
-    least = SIMILARITY / (1 + SIMILARITY) * (len(a) + len(b)) - 1e-9
+    least = MATCHED * (len(a) + len(b)) - 1e-9
     if min(len(a), len(b)) < least:
         return False
     _, at_a, at_b = np.intersect1d(a, b, return_indices=True)

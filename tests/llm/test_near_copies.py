@@ -72,6 +72,17 @@ def test_classes_match_all_pairs(spark):
     assert all(r.class_size == root.count(r.class_id) for r in got)
 
 
+def test_pairs_among_texts_that_share_a_long_passage(spark):
+    passage = " ".join(f"shared{i}" for i in range(174))
+    texts = [
+        " ".join([passage, *(f"pair{i // 2}w{j}" for j in range(12)), *(f"own{i}w{j}" for j in range(18))])
+        for i in range(2000)
+    ]  # two of a pair are alike at 0.83, all others at 0.74
+    docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.class_id for r in find_near_copies(docs.repartition(6)).collect()}
+    assert got == {i: i - i % 2 for i in range(2000)}
+
+
 def test_odd_rows(spark):
     long = " ".join(f"word{i % 5000}" for i in range(60_000))
     rows = [
