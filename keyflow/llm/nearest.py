@@ -6,6 +6,10 @@ to. Several rotations give several tables. A query looks into the buckets of its
 ``PROBES`` nearest signed axes in each table, and the candidates found there are
 ranked by their exact inner product in double precision.
 
+Vectors of uneven length are hashed in ranges of similar length, as one long vector
+would otherwise push all others together. Ranges with few vectors are compared with
+every query, and queries that find too few rows are compared with all vectors.
+
 Equal vectors are indexed once, with the smallest ids that have them. A bucket with
 many vectors or many queries is cut into blocks, so the size of a task is bounded.
 """
@@ -28,6 +32,10 @@ TABLES = 4
 # Share of all signed axes that a query looks into, per table. With four tables this
 # finds over nine tenths of the nearest vectors even where vectors are spread evenly.
 PROBED = 0.25
+# Largest by smallest length within a range, and the most vectors of a range that
+# every query is compared with.
+RANGE = 1.25
+FEW_VECTORS = 1000
 BLOCK_ROWS = 20_000
 SCORES_AT_A_TIME = 10_000_000
 
@@ -61,7 +69,12 @@ def find_nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBO
     if common is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     usable = usable.filter(F.size("embedding") == common["size"])
-    rotations = Rotations(common["size"], common["most"], common["most"] > 1.001 * common["least"])
+    few = None
+    if common["most"] > 1.001 * common["least"]:
+        ranges = usable.groupBy(F.floor(F.log(square) / (2 * np.log(RANGE))).alias("range"))
+        ranges = ranges.agg(F.approx_count_distinct(F.xxhash64("embedding")).alias("n"))
+        few = np.array([row["range"] for row in ranges.filter(F.col("n") <= FEW_VECTORS).collect()], np.int64)
+    rotations = Rotations(common["size"], few)
     same = Window.partitionBy("embedding").orderBy("vec_id")
     entries = (
         usable.withColumn("nth", F.row_number().over(same))
@@ -70,8 +83,20 @@ def find_nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBO
         .agg(F.sort_array(F.collect_set("vec_id")).alias("ids"))
     )
     queries = usable.filter(is_query).dropDuplicates(["vec_id", "embedding"]).select("embedding", F.array("vec_id").alias("ids"))
-    entries = stored(in_buckets(entries, rotations, 1), "nearest")
+    entries = stored(in_buckets(entries, rotations), "nearest")
     queries = stored(in_buckets(queries, rotations, max(1, int(PROBED * 2 * rotations.size))), "nearest")
+    best = stored(best_rows(entries, queries, neighbours), "nearest")
+    full = best.filter(F.size("all") == neighbours)
+    lacking = queries.join(full, F.col("ids")[0] == F.col("query_id"), "left_anti")
+    if not lacking.isEmpty():
+        entries, lacking = (df.select("ids", "vector", F.lit(0).alias("bucket")).distinct() for df in (entries, lacking))
+        best = full.union(best_rows(stored(entries, "nearest"), stored(lacking, "nearest"), neighbours))
+    best = best.select("query_id", F.posexplode("all").alias("at", "one"))
+    return best.select("query_id", (F.col("at") + 1).alias("rank"), "one.vec_id", "one.score")
+
+
+def best_rows(entries: DataFrame, queries: DataFrame, neighbours: int) -> DataFrame:
+    """``query_id, all``: the nearest rows that each query has in its buckets, in order."""
     entries, queries = in_blocks(entries, queries)
     block = ["bucket", "entry_block", "query_block"]
     found = queries.groupBy(*block).cogroup(entries.groupBy(*block)).applyInPandas(
@@ -79,27 +104,32 @@ def find_nearest(vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBO
     )
     # A query gets a bounded number of rows from each of its buckets.
     best = found.groupBy("query_id").agg(F.collect_set(F.struct((-F.col("score")).alias("order"), "vec_id", "score")).alias("all"))
-    best = best.select("query_id", F.posexplode(F.slice(F.sort_array("all"), 1, neighbours)).alias("at", "one"))
-    return best.select("query_id", (F.col("at") + 1).alias("rank"), "one.vec_id", "one.score")
+    return best.select("query_id", F.slice(F.sort_array("all"), 1, neighbours).alias("all"))
 
 
 class Rotations:
-    """Pseudo-rotations of vectors; if their lengths differ, one more axis evens them out.
+    """Pseudo-rotations of vectors; if their lengths differ, one more axis evens out each range.
 
-    With that axis the nearest by angle are the largest by inner product.
+    With that axis the nearest of a range by angle are its largest by inner product.
+    ``few`` has the ranges with few vectors, or is None if all lengths are alike.
     """
 
-    def __init__(self, components: int, largest_square: float, uneven: bool):
-        self.components, self.largest_square, self.uneven = components, largest_square, uneven
-        self.size = 1 << max(1, (components + uneven - 1).bit_length())
+    def __init__(self, components: int, few: np.ndarray | None):
+        self.components, self.few = components, few
+        self.size = 1 << max(1, (components + (few is not None) - 1).bit_length())
         self.signs = np.random.default_rng(7).choice([-1.0, 1.0], (TABLES, 3, self.size))
 
-    def nearest_axes(self, vectors: np.ndarray, axes: int) -> Iterator[np.ndarray]:
+    def ranges(self, vectors: np.ndarray) -> np.ndarray:
+        """The number of each vector's range of lengths."""
+        return np.floor(np.log((vectors**2).sum(1)) / (2 * np.log(RANGE))).astype(np.int64)
+
+    def nearest_axes(self, vectors: np.ndarray, axes: int, is_query: bool) -> Iterator[np.ndarray]:
         """For each table, the ``axes`` signed axes nearest to each vector."""
         whole = np.zeros((len(vectors), self.size))
         whole[:, : self.components] = vectors
-        if self.uneven and axes == 1:  # queries lie at zero on the extra axis
-            whole[:, self.components] = np.sqrt(np.maximum(self.largest_square - (vectors**2).sum(1), 0))
+        if self.few is not None and not is_query:  # queries lie at zero on the extra axis
+            longest = RANGE ** (2.0 * (self.ranges(vectors) + 1))
+            whole[:, self.components] = np.sqrt(np.maximum(longest - (vectors**2).sum(1), 0))
         for signs in self.signs:
             turned = whole
             for sign in signs:
@@ -121,18 +151,30 @@ def hadamard(rows: np.ndarray) -> np.ndarray:
     return rows.reshape(count, size)
 
 
-def in_buckets(vectors: DataFrame, rotations: Rotations, axes: int) -> DataFrame:
-    """``ids, vector, bucket``: each vector in the buckets of its nearest axes."""
+def in_buckets(vectors: DataFrame, rotations: Rotations, probes: int | None = None) -> DataFrame:
+    """``ids, vector, bucket``: each vector in the buckets of its nearest axes.
+
+    Queries have a number of ``probes`` for each table. All of them also look into
+    one more bucket, which holds the vectors of ranges with few.
+    """
+    shared = 2 * rotations.size * TABLES
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column("embedding").flatten().to_numpy().reshape(-1, rotations.components)
-            buckets = [2 * rotations.size * t + axis for t, axis in enumerate(rotations.nearest_axes(rows, axes))]
+            axes = rotations.nearest_axes(rows, probes or 1, probes is not None)
+            buckets = list(np.concatenate([2 * rotations.size * t + axis for t, axis in enumerate(axes)], axis=1).astype(np.int32))
+            if rotations.few is not None:
+                if probes is None:
+                    alone = np.isin(rotations.ranges(rows), rotations.few)
+                    buckets = [np.int32([shared]) if one else own for one, own in zip(alone, buckets)]
+                else:
+                    buckets = [np.append(own, np.int32(shared)) for own in buckets]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("ids"),
                     pa.array([row.tobytes() for row in rows], pa.binary()),
-                    pa.array(list(np.concatenate(buckets, axis=1).astype(np.int32)), pa.list_(pa.int32())),
+                    pa.array(buckets, pa.list_(pa.int32())),
                 ],
                 ["ids", "vector", "buckets"],
             )

@@ -52,6 +52,19 @@ def test_uneven_lengths_common_vectors_and_blocks(spark, monkeypatch):
     assert compare(got.collect(), ids, vectors, ids[ids % 20 == 0]) >= 0.9
 
 
+@pytest.mark.parametrize("few", [0, 1000])
+def test_one_very_long_vector(spark, monkeypatch, few):
+    monkeypatch.setattr(nearest, "FEW_VECTORS", few)
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(3000, 48)) + 2 * rng.normal(size=(30, 48))[np.arange(3000) % 30]
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[7] *= 100
+    ids = np.arange(3000)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = find_nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0)
+    assert compare(got.collect(), ids, vectors, ids[ids % 20 == 0]) >= 0.9
+
+
 def test_odd_vectors(spark):
     good = [(i, [1.0, float(i)], "x") for i in range(5)]
     odd = [(20, None, "x"), (21, [0.0, 0.0], "x"), (22, [1.0, None], "x"), (23, [float("nan"), 1.0], "x"),
