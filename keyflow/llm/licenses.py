@@ -95,7 +95,9 @@ def own_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
     passages = F.explode_outer(notice_passages(F.col("text"), keys)).alias("passage")
     passages = stored(rows.select("doc_id", "path", "row", passages), "licenses")
     noticed = passages.filter("passage is not null").select("passage").distinct()
-    scored = stored(score_passages(noticed, known, rarity, count), "licenses")
+    noticed = stored(noticed, "licenses")
+    vocabulary = noticed.select(F.explode(words(F.col("passage"))).alias("word")).distinct()
+    scored = stored(score_passages(noticed, known, word_rarity(files, vocabulary, count)), "licenses")
     return (
         passages.join(scored, "passage", "left")
         .groupBy("row", "doc_id", "path")
@@ -150,11 +152,11 @@ def notice_passages(text: Column, keys: list[str]) -> Column:
     return F.when(has_key, F.array_distinct(F.flatten(F.transform(with_key, around))))
 
 
-def score_passages(passages: DataFrame, known: DataFrame, rarity: DataFrame, count: int) -> DataFrame:
+def score_passages(passages: DataFrame, known: DataFrame, rarity: DataFrame) -> DataFrame:
     """``passage, license, score`` of passages that are similar enough to a notice."""
     counted = passages.select("passage", F.explode(words(F.col("passage"))).alias("word"))
-    counted = counted.groupBy("passage", "word").agg(F.count("*").alias("times")).join(rarity, "word", "left")
-    own = F.col("times") * F.coalesce("rarity", rarity_of(F.lit(0), count))
+    counted = counted.groupBy("passage", "word").agg(F.count("*").alias("times")).join(rarity, "word")
+    own = F.col("times") * F.col("rarity")
     counted = stored(counted.select("passage", "word", own.alias("own")), "licenses")
     lengths = counted.groupBy("passage").agg(F.sqrt(F.sum(F.col("own") * F.col("own"))).alias("length"))
     shared = counted.join(known, "word").groupBy("passage", "license", "notice")

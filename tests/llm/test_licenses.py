@@ -46,6 +46,11 @@ def test_notices_and_inheritance(spark):
     }
 
 
+def test_common_words_do_not_hide_a_notice(spark):
+    rows = [(i, None, PROSE, None) for i in range(300)] + [(300, None, f"Released under the MIT License {PROSE}", None)]
+    assert {i: r.license for i, r in scan(spark, rows).items() if r.license} == {300: "MIT"}
+
+
 def test_top_directory_and_repeated_rows(spark):
     rows = [(1, "LICENSE", "Released under the MIT License", None), (2, "x/y.txt", PROSE, None), (2, "x/y.txt", PROSE, None)]
     files = spark.createDataFrame(rows, "doc_id long, path string, text string, license string")
@@ -72,7 +77,6 @@ def test_scores_match_a_plain_model(spark, data_root):
         return {w: n * (math.log((1 + len(texts)) / (1 + files[w])) + 1) for w, n in split(text).items()}
 
     known = [(r.license, weights(r.notice)) for r in notices(spark).collect()]
-    vocabulary = {w for _, notice in known for w in notice}
 
     def cosine(a, b):
         return sum(a[w] * b.get(w, 0) for w in a) / math.hypot(*a.values()) / math.hypot(*b.values())
@@ -80,8 +84,7 @@ def test_scores_match_a_plain_model(spark, data_root):
     for r in got:
         best = max(
             (cosine(line, notice), name)
-            for line in ({w: n if w in vocabulary else split(text)[w] * (math.log(1 + len(texts)) + 1)
-                          for w, n in weights(text).items()} for text in texts[r.doc_id].split("\n") if split(text))
+            for line in (weights(text) for text in texts[r.doc_id].split("\n") if split(text))
             for name, notice in known
         )
         if best[0] >= SIMILARITY:
