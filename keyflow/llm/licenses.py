@@ -3,7 +3,9 @@
 Passages of a text are compared with the notices of a template table by the cosine
 of their TF-IDF weights, with document frequencies counted over all files. Only
 texts that share one of a notice's weightiest words need to be compared: without any
-of these, the cosine stays below ``SIMILARITY`` whatever else they share.
+of these, the cosine stays below ``SIMILARITY`` whatever else they share. Passages
+are lines and groups of lines, and the words around a weighty one that would be the
+notice if the text had it there, wherever its lines break.
 
 A file without a notice takes the licence of the nearest directory above it that has
 a licence file with one. Directories are joined by their paths.
@@ -90,9 +92,12 @@ def own_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
     known = stored(known.groupBy("license", "notice", "word").agg(F.count("*").alias("times")), "licenses")
     rarity = stored(word_rarity(files, known.select("word").distinct(), count), "licenses")
     known = stored(template_weights(known.join(rarity, "word")), "licenses")
-    keys = [row["word"] for row in known.filter("is_key").select("word").distinct().collect()]  # from templates only
+    keys = known.filter("is_key").select("word", words(F.col("notice")).alias("notice")).collect()  # from templates only
+    places: dict[str, set[tuple[int, int]]] = {}
+    for word, notice in keys:
+        places.setdefault(word, set()).update((i, len(notice)) for i, other in enumerate(notice) if other == word)
     rows = files.select("doc_id", "path", "text", F.monotonically_increasing_id().alias("row"))
-    passages = F.explode_outer(notice_passages(F.col("text"), keys)).alias("passage")
+    passages = F.explode_outer(notice_passages(F.col("text"), places)).alias("passage")
     passages = stored(rows.select("doc_id", "path", "row", passages), "licenses")
     noticed = passages.filter("passage is not null").select("passage").distinct()
     noticed = stored(noticed, "licenses")
@@ -138,9 +143,12 @@ def template_weights(known: DataFrame) -> DataFrame:
     return known.select("license", "notice", "word", "weight", is_key.alias("is_key"))
 
 
-def notice_passages(text: Column, keys: list[str]) -> Column:
-    """Groups of lines around each line that has one of the key words."""
-    wanted = F.array(*map(F.lit, keys)).cast("array<string>")
+def notice_passages(text: Column, places: dict[str, set[tuple[int, int]]]) -> Column:
+    """Groups of lines and windows of words around each of the key words.
+
+    ``places`` has for each key word how many words a notice has before it and in all.
+    """
+    wanted = F.array(*map(F.lit, places)).cast("array<string>")
     lines = F.split(text, "\r?\n")
     with_key = F.filter(F.sequence(F.lit(1), F.size(lines)), lambda n: F.arrays_overlap(words(lines[n - 1]), wanted))
 
@@ -148,8 +156,21 @@ def notice_passages(text: Column, keys: list[str]) -> Column:
         first = [F.greatest(F.lit(1), n - before) for before, _ in WINDOWS]
         return F.array(*[F.array_join(F.slice(lines, a, size), " ") for a, (_, size) in zip(first, WINDOWS)])
 
-    has_key = F.arrays_overlap(words(text), wanted)
-    return F.when(has_key, F.array_distinct(F.flatten(F.transform(with_key, around))))
+    def windows(found: Column) -> Column:
+        """For each word of a text, the windows around it if it is a key word."""
+        return F.transform(found, lambda word, i: F.when(F.array_contains(wanted, word), F.transform(
+            near[word], lambda place: F.array_join(F.slice(found, F.greatest(F.lit(1), i + 1 - place["before"]), place["size"]), " ")
+        )))
+
+    groups = F.transform(with_key, around)
+    if places:
+        near = F.create_map(*(column for word, known in places.items() for column in (
+            F.lit(word), F.array(*(F.struct(F.lit(a).alias("before"), F.lit(n).alias("size")) for a, n in sorted(known)))
+        )))
+        # Within the outer array the words are taken from the text only once.
+        by_word = F.transform(F.array(words(text)), windows)[0]
+        groups = F.concat(groups, F.filter(by_word, lambda found: found.isNotNull()))
+    return F.when(F.arrays_overlap(words(text), wanted), F.array_distinct(F.flatten(groups)))
 
 
 def score_passages(passages: DataFrame, known: DataFrame, rarity: DataFrame) -> DataFrame:

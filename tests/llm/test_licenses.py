@@ -42,7 +42,7 @@ def test_notices_and_inheritance(spark):
     assert {i: (r.license, r.license_path) for i, r in got.items()} == {
         1: ("MIT", "a/LICENSE"), 2: ("MIT", "a"), 3: ("Apache-2.0", "a/b/two.txt"), 4: ("CC-BY-NC-4.0", "a/b/c/LICENSE.md"),
         5: ("CC-BY-NC-4.0", "a/b/c"), 6: (None, None), 7: (None, None), 8: ("MIT", None), 9: (None, None), 10: (None, None),
-        11: (None, None), 12: ("MIT", "a"),
+        11: ("GPL-3.0", "z/g.txt"), 12: ("MIT", "a"),
     }
 
 
@@ -51,6 +51,13 @@ def test_common_words_do_not_hide_a_notice(spark):
     assert {i: r.license for i, r in scan(spark, rows).items() if r.license} == {300: "MIT"}
 
 
+def test_notice_within_a_paragraph_and_across_lines(spark):
+    long = " ".join(f"word{i}" for i in range(500))
+    notice = "This work is licensed under the GNU\nGeneral Public License,\nversion 3"
+    rows = [(1, None, f"{long} Released under the MIT License. {long}", None), (2, None, f"{long} {notice} {long}", None)]
+    assert {i: r.license for i, r in scan(spark, rows).items()} == {1: "MIT", 2: "GPL-3.0"}
+
+
 def test_top_directory_and_repeated_rows(spark):
     rows = [(1, "LICENSE", "Released under the MIT License", None), (2, "x/y.txt", PROSE, None), (2, "x/y.txt", PROSE, None)]
     files = spark.createDataFrame(rows, "doc_id long, path string, text string, license string")
