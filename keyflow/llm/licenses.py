@@ -88,9 +88,11 @@ def best() -> Column:
 def own_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
     """``doc_id, path, license, score`` by the notices in the texts themselves."""
     count = files.count()
+    counted = files.select(F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+    counted = stored(counted.groupBy("word").agg(F.count("*").alias("files")), "licenses")
     known = templates.select("license", "notice", F.explode(words(F.col("notice"))).alias("word"))
     known = stored(known.groupBy("license", "notice", "word").agg(F.count("*").alias("times")), "licenses")
-    rarity = stored(word_rarity(files, known.select("word").distinct(), count), "licenses")
+    rarity = stored(word_rarity(counted, known.select("word").distinct(), count), "licenses")
     known = stored(template_weights(known.join(rarity, "word")), "licenses")
     keys = known.filter("is_key").select("word", words(F.col("notice")).alias("notice")).collect()  # from templates only
     places: dict[str, set[tuple[int, int]]] = {}
@@ -102,7 +104,7 @@ def own_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
     noticed = passages.filter("passage is not null").select("passage").distinct()
     noticed = stored(noticed, "licenses")
     vocabulary = noticed.select(F.explode(words(F.col("passage"))).alias("word")).distinct()
-    scored = stored(score_passages(noticed, known, word_rarity(files, vocabulary, count)), "licenses")
+    scored = stored(score_passages(noticed, known, word_rarity(counted, vocabulary, count)), "licenses")
     return (
         passages.join(scored, "passage", "left")
         .groupBy("row", "doc_id", "path")
@@ -120,13 +122,10 @@ def rarity_of(files_with_word: Column, count: int) -> Column:
     return F.log((1 + count) / (1 + files_with_word)) + 1
 
 
-def word_rarity(files: DataFrame, vocabulary: DataFrame, count: int) -> DataFrame:
+def word_rarity(counted: DataFrame, vocabulary: DataFrame, count: int) -> DataFrame:
     """``word, rarity`` of each word of the vocabulary over all files."""
-    vocabulary = stored(vocabulary, "licenses")
-    found = files.select(F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
-    found = found.join(vocabulary, "word").groupBy("word").agg(F.count("*").alias("files"))
     files_with_word = F.coalesce("files", F.lit(0))
-    return vocabulary.join(found, "word", "left").select("word", rarity_of(files_with_word, count).alias("rarity"))
+    return vocabulary.join(counted, "word", "left").select("word", rarity_of(files_with_word, count).alias("rarity"))
 
 
 def template_weights(known: DataFrame) -> DataFrame:
