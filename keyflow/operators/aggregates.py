@@ -73,8 +73,8 @@ def top_n_by_key(
 
 
 def tumbling_end(ts_sec: Column, size_sec: int) -> Column:
-    """End of the epoch-aligned window ``[size*k, size*k + size)`` holding ``ts_sec``."""
-    return ts_sec - F.pmod(ts_sec, F.lit(size_sec)) + F.lit(size_sec)
+    """End of the epoch-aligned window ``[size*k, size*k + size)`` holding ``ts_sec``; null beyond 64 bits."""
+    return F.try_add(ts_sec, F.lit(size_sec) - F.pmod(ts_sec, F.lit(size_sec)))
 
 
 def epoch_time(sec: Column | str) -> Column:

@@ -252,7 +252,7 @@ def ascending_watermark_windows(
     df = parsed_feed(spark, data_dir)
     wend = tumbling_end(F.col("ts_sec"), window_sec)
     kept = lateness.drop_behind_watermark(
-        df, F.col("max_before") >= wend, target_rows=target_rows, sizing=_arrivals(spark, data_dir)
+        df, lateness.behind(F.col("max_before"), wend, 0), target_rows=target_rows, sizing=_arrivals(spark, data_dir)
     )
     out = lateness.window_min_last(kept, ["sensor_id"], tumbling_end(F.col("ts_sec"), window_sec))
     return out.select("sensor_id", epoch_time("_wend").alias("window_end"), "min_temp", "last_ts_sec")
@@ -275,7 +275,7 @@ def tumbling_count_avg(
     df = parsed_feed(spark, data_dir)
     wend = tumbling_end(F.col("ts_sec"), window_sec)
     kept = lateness.drop_behind_watermark(
-        df, (F.col("max_before") - wend) >= delay_sec + lateness_sec, target_rows=target_rows,
+        df, lateness.behind(F.col("max_before"), wend, delay_sec + lateness_sec), target_rows=target_rows,
         sizing=_arrivals(spark, data_dir),
     )
     out = lateness.window_count_avg(kept, ["sensor_id"], tumbling_end(F.col("ts_sec"), window_sec))
@@ -318,7 +318,7 @@ def trailing_count_avg(
     use_utc(spark)
     df = parsed_feed(spark, data_dir)
     kept = lateness.drop_behind_watermark(
-        df, F.col("ts_sec") < F.col("max_before") - delay_sec, target_rows=target_rows,
+        df, F.coalesce(F.col("ts_sec") < F.try_subtract("max_before", F.lit(delay_sec)), F.lit(False)), target_rows=target_rows,
         sizing=_arrivals(spark, data_dir),
     )
     kept = materialize(with_chunk(kept, F.col("ts_sec"), "_chunk", target_rows, sizing=_event_times(spark, data_dir), key="sensor_id"))

@@ -31,10 +31,14 @@ from keyflow.sinks.files import EXACT_CSV_OPTIONS, EXACT_CSV_READ_OPTIONS, write
 from keyflow.sources.tables import READINGS_CSV_SCHEMA, read_stream_table, read_table
 from keyflow.sources.topics import FolderTopic, require_distinct
 from keyflow.streaming import processors
+from keyflow.streaming.arrivals import DEFAULT_WAIT_SEC, run_by_arrival
+from keyflow.streaming.event_windows import trailing_rows, tumbling_windows
 from keyflow.streaming.ordered import KeyedLog, run_ordered
 from keyflow.streaming.run import run_available, run_with_timers, use_rocksdb_state
 
 ARRIVAL = ["arrived_at", "msg_id"]
+# The longest text that the embedded database can compare.
+DERBY_TEXT = "VARCHAR(32672)"
 
 
 def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
@@ -128,7 +132,7 @@ def sensor_count_db_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
         url=f"jdbc:derby:{out}/db;create=true",
         table="sensor_count",
         keys=("id",),
-        column_types={"id": "VARCHAR(20) NOT NULL", "cnt": "BIGINT NOT NULL"},
+        column_types={"id": f"{DERBY_TEXT} NOT NULL", "cnt": "BIGINT NOT NULL"},
         driver=jdbc.DERBY_DRIVER,
     )
     jdbc.create_from(spark.createDataFrame([], "id string, cnt long"), target)
@@ -353,12 +357,11 @@ def person_messages_to_db_table(spark: SparkSession, data_dir: str, out_dir: str
     than 32,672 characters are refused by the database.
     """
     out = _out(spark, "person_db", out_dir)
-    text = "VARCHAR(32672)"
     target = jdbc.JdbcTable(
         url=f"jdbc:derby:{out}/db;create=true",
         table="person",
         keys=("name",),
-        column_types={"name": text, "age": "BIGINT", "sex": text, "message": "VARCHAR(64)"},
+        column_types={"name": DERBY_TEXT, "age": "BIGINT", "sex": DERBY_TEXT, "message": "VARCHAR(64)"},
         driver=jdbc.DERBY_DRIVER,
     )
     persons = read_table(spark, data_dir, PERSON_STORE, ["name", "age", "sex"])
@@ -384,40 +387,87 @@ def person_messages_to_db_table(spark: SparkSession, data_dir: str, out_dir: str
     return jdbc.read_table(spark, target).select("name", "age", "sex")
 
 
-def window_count_avg_to_db(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per sensor 10-second window count and mean, kept in a database table.
+def _event_windows(
+    spark: SparkSession, data_dir: str, out: str, size_sec: int, delay_sec: int, lateness_sec: int, wait_sec: int, deliver=None
+) -> tuple[DataFrame, DataFrame]:
+    use_utc(spark)
+    use_rocksdb_state(spark)
+    job = tumbling_windows(size_sec, delay_sec, lateness_sec)
+    return run_by_arrival(_parsed_stream(spark, data_dir), out, job, wait_sec=wait_sec, deliver=deliver)
+
 
-    The watermark accepts rows up to 3 s of delay plus one minute of lateness;
-    the window results are computed over the feed in arrival order and
-    upserted by ``(sensor_id, window_end)``, while discarded late rows go to a
-    side folder.
+def sensor_window_min_last_lateness(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    window_sec: int = 15,
+    delay_sec: int = 3,
+    lateness_sec: int = 60,
+    wait_sec: int = DEFAULT_WAIT_SEC,
+) -> DataFrame:
+    """Lowest and last value per sensor and window, kept right while late rows come in.
+
+    The stream publishes a first result for each window and a corrected one for each row
+    that turns up within the allowed lateness (``results``), and sets rows aside that come
+    after that (``late``). Returns the last result of every window.
     """
-    from keyflow.operators import lateness
-    from keyflow.operators.aggregates import tumbling_end
-    from keyflow.plans.feed import parsed_feed
+    out = _out(spark, "window_min_last", out_dir)
+    results, _ = _event_windows(spark, data_dir, out, window_sec, delay_sec, lateness_sec, wait_sec)
+    last = results.groupBy("sensor_id", "window_end_sec").agg(F.max_by(F.struct("min_temp", "last_ts_sec"), "seq").alias("r"))
+    return last.select("sensor_id", epoch_time("window_end_sec").alias("window_end"), "r.min_temp", "r.last_ts_sec")
 
-    use_utc(spark)
+
+def window_count_avg_to_db(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, wait_sec: int = DEFAULT_WAIT_SEC
+) -> DataFrame:
+    """Per sensor 10-second window count and mean, kept in a database table.
+
+    Windows are upserted by ``(sensor_id, window_end)`` when the watermark passes their
+    end by 3 s, and again whenever a row within one minute of lateness corrects them.
+    Later rows go to the folder ``late``. A repeated micro-batch upserts the same values.
+    Sensor ids of more than 32,672 characters are refused by the database.
+    """
     out = _out(spark, "window_db", out_dir)
-    routed = lateness.route_late_rows(parsed_feed(spark, data_dir), 10, 3, 60)
-    routed.where(F.col("route") == lateness.LATE).drop("route").write.mode("overwrite").parquet(f"{out}/late")
-    accepted = routed.where(F.col("route") != lateness.LATE)
-    results = lateness.window_count_avg(accepted, ["sensor_id"], tumbling_end(F.col("ts_sec"), 10)).select(
-        "sensor_id", epoch_time("_wend").alias("window_end"), "cnt", "avg_temp"
-    )
     # SQL DOUBLE columns cannot hold NaN, so the mean is stored as its exact
     # decimal text and read back as a double.
     target = jdbc.JdbcTable(
         url=f"jdbc:derby:{out}/db;create=true",
         table="sensor_window",
-        keys=("sensor_id", "window_end"),
-        column_types={"sensor_id": "VARCHAR(4000)", "window_end": "TIMESTAMP", "cnt": "BIGINT", "avg_temp": "VARCHAR(64)"},
+        keys=("sensor_id", "window_end_sec"),
+        column_types={"sensor_id": DERBY_TEXT, "window_end_sec": "BIGINT", "cnt": "BIGINT", "avg_temp": "VARCHAR(64)"},
         driver=jdbc.DERBY_DRIVER,
     )
-    jdbc.create_from(spark.createDataFrame([], "sensor_id string, window_end timestamp, cnt long, avg_temp string"), target)
-    stored = results.withColumn("avg_temp", F.col("avg_temp").cast("string"))
-    jdbc.merge_batch(stored, target, 0, update_columns=["cnt", "avg_temp"])
+    jdbc.create_from(spark.createDataFrame([], "sensor_id string, window_end_sec long, cnt long, avg_temp string"), target)
+
+    def upsert(results: DataFrame, batch_id: int) -> None:
+        last = results.groupBy("sensor_id", "window_end_sec").agg(F.max_by(F.struct("cnt", "avg_temp"), "seq").alias("r"))
+        rows = last.select("sensor_id", "window_end_sec", "r.cnt", F.col("r.avg_temp").cast("string").alias("avg_temp"))
+        jdbc.merge_batch(rows, target, batch_id, update_columns=["cnt", "avg_temp"])
+
+    _event_windows(spark, data_dir, out, 10, 3, 60, wait_sec, upsert)
     back = jdbc.read_table(spark, target)
-    return back.select("sensor_id", "window_end", "cnt", F.col("avg_temp").cast("double").alias("avg_temp"))
+    return back.select(
+        "sensor_id", epoch_time("window_end_sec").alias("window_end"), "cnt", F.col("avg_temp").cast("double").alias("avg_temp")
+    )
+
+
+def trailing_count_avg(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    preceding: int = 2,
+    delay_sec: int = 1,
+    wait_sec: int = DEFAULT_WAIT_SEC,
+) -> DataFrame:
+    """Count and mean over each reading and the two before it, released in event-time order.
+
+    A reading is released once the watermark, ``delay_sec`` behind the largest event time,
+    has passed it. Readings that arrive behind the watermark go to the folder ``late``.
+    """
+    use_utc(spark)
+    out = _out(spark, "trailing", out_dir)
+    results, _ = run_by_arrival(_parsed_stream(spark, data_dir), out, trailing_rows(preceding, delay_sec), wait_sec=wait_sec)
+    return results.select("msg_id", "sensor_id", epoch_time("ts_sec").alias("ts"), "cnt", "avg_temp")
 
 
 def avg_temp_retract_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
