@@ -2,8 +2,7 @@
 
 Both are sequential rules over each key's readings in a given order. The batch
 forms below use the chunked scans of :mod:`keyflow.operators.scan`, so they
-stay balanced when one sensor sends a large share of the readings. Streams
-use them through :mod:`keyflow.streaming.ordered`.
+stay balanced when one sensor sends a large share of the readings.
 """
 
 from __future__ import annotations
@@ -44,11 +43,28 @@ def jump_alerts(
     ``initial``. A difference of exactly ``threshold`` is silent. The caller
     skips unusable rows first (see :func:`usable`).
     """
+    return jumps(with_previous(df, key, order, chunk_col, value, initial, prev_col), value, threshold, prev_col)
+
+
+def with_previous(
+    df: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    chunk_col: str,
+    value: str = "temp",
+    initial: float | None = None,
+    prev_col: str = "prev_temp",
+) -> DataFrame:
+    """Add the key's previous value; ``initial`` on its first row."""
     d = previous_values(df, [key], order, chunk_col, [value], depth=1, prefix="_jp")
     prev = F.col("_jp1")[value]
     if initial is not None:
         prev = F.when(F.col("_jp1").isNull(), F.lit(float(initial))).otherwise(prev)
-    d = d.withColumn(prev_col, prev).drop("_jp1")
+    return d.withColumn(prev_col, prev).drop("_jp1")
+
+
+def jumps(d: DataFrame, value: str = "temp", threshold: float = 10.0, prev_col: str = "prev_temp") -> DataFrame:
+    """Rows whose value differs from the previous one by more than ``threshold``."""
     # Two equal infinities differ by NaN, which ranks above every number.
     change = F.abs(F.col(value) - F.col(prev_col))
     return d.where(F.col(prev_col).isNotNull() & ~F.isnan(change) & (change > F.lit(float(threshold))))

@@ -19,10 +19,9 @@ from keyflow.functions.codecs import csv_reading_message, csv_text_field, double
 from keyflow.functions.readings import parse_readings, validate_lines
 from keyflow.functions.records import decode_persons, only_ok
 from keyflow.functions.text import explode_tokens
-from keyflow.operators import changelog, routes
+from keyflow.operators import alerts, changelog, routes
 from keyflow.operators.aggregates import epoch_time
-from keyflow.operators.ordering import with_chunk
-from keyflow.plans import feed
+from keyflow.operators.ordering import ARRIVAL_ORDER
 from keyflow.plans.messages import MESSAGE_ORDER, PERSON_STORE
 from keyflow.session import new_run_dir, use_utc
 from keyflow.sinks import jdbc, search_index
@@ -31,9 +30,10 @@ from keyflow.sinks.files import EXACT_CSV_OPTIONS, EXACT_CSV_READ_OPTIONS, write
 from keyflow.sources.tables import READINGS_CSV_SCHEMA, read_stream_table, read_table
 from keyflow.sources.topics import FolderTopic, require_distinct
 from keyflow.streaming import processors
-from keyflow.streaming.arrivals import DEFAULT_WAIT_SEC, run_by_arrival
+from keyflow.streaming.arrivals import DEFAULT_WAIT_SEC, run_in_order
 from keyflow.streaming.event_windows import trailing_rows, tumbling_windows
-from keyflow.streaming.ordered import KeyedLog, run_ordered
+from keyflow.streaming.keyed import KeyedRule, run_keyed
+from keyflow.streaming.ordered import KeyedLog
 from keyflow.streaming.run import run_available, run_with_timers, use_rocksdb_state
 
 ARRIVAL = ["arrived_at", "msg_id"]
@@ -79,14 +79,15 @@ def word_count_line_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def sensor_count_retract_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running row count per sensor as an append-only retract change log."""
+    rows = _readings_stream(spark, data_dir).where(F.col("sensor_id").isNotNull())
+    rows = rows.select("sensor_id", "line_no", F.lit(1).cast("long").alias("rows"))
+    rule = KeyedRule(
+        lambda rows, chunk: changelog.running_counts(rows, "sensor_id", ["line_no"], chunk, F.col("rows")),
+        lambda rows: changelog.count_change_rows(rows, "sensor_id", "line_no"),
+        {"rows": "running_rows"},
+    )
     out = _out(spark, "count_changes", out_dir)
-    rows = _readings_stream(spark, data_dir).where(F.col("sensor_id").isNotNull()).select("sensor_id", "line_no")
-
-    def changes(rows: DataFrame) -> DataFrame:
-        rows = with_chunk(rows, F.col("line_no"), "_chunk", key="sensor_id")
-        return changelog.count_changes(rows, "sensor_id", ["line_no"], "_chunk", "line_no")
-
-    return run_ordered(rows, "sensor_id", out, changes).select("sensor_id", "line_no", "is_add", "cnt")
+    return run_keyed(rows, "sensor_id", out, rule, ["line_no"], F.col("line_no"), wait=0)
 
 
 def readings_to_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -173,14 +174,24 @@ def sensor_threshold_side_output(
 
 
 def sensor_jump_alert_stream(
-    spark: SparkSession, data_dir: str, threshold: float = 10.0, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = 10.0,
+    out_dir: str | None = None,
+    wait_sec: int = DEFAULT_WAIT_SEC,
+    ended: bool = True,
 ) -> DataFrame:
-    """Jump alerts on the line stream, in arrival order whatever order the stream delivers."""
-    out = _out(spark, "jump_alerts", out_dir)
-    alerts = run_ordered(
-        _parsed_stream(spark, data_dir, min_length=20), "sensor_id", out, lambda rows: feed.arrival_jump_alerts(rows, threshold)
+    """Jump alerts on the line stream, in arrival order whatever order the stream delivers.
+
+    Unless the input has ``ended``, alerts are left out while a reading that arrived before
+    them may still turn up.
+    """
+    rows = alerts.usable(_parsed_stream(spark, data_dir, min_length=20), "sensor_id", "temp")
+    rule = KeyedRule(
+        lambda rows, chunk: alerts.with_previous(rows, "sensor_id", list(ARRIVAL_ORDER), chunk),
+        lambda rows: alerts.jumps(rows, threshold=threshold).select("msg_id", "sensor_id", "prev_temp", "temp"),
     )
-    return alerts.select("msg_id", "sensor_id", "prev_temp", "temp")
+    return run_keyed(rows, "sensor_id", _out(spark, "jump_alerts", out_dir), rule, wait=wait_sec * 1_000_000, ended=ended)
 
 
 def _parsed_stream(spark: SparkSession, data_dir: str, min_length: int | None = None) -> DataFrame:
@@ -194,17 +205,21 @@ def jump_alerts_to_topic(
     out_dir: str | None = None,
     input_topic: str = "readings",
     output_topic: str = "jump_alerts",
+    wait_sec: int = DEFAULT_WAIT_SEC,
+    ended: bool = True,
 ) -> DataFrame:
     """Publish the line stream's jump alerts as CSV messages ``sensor,prev,temp``.
 
-    Alerts that were published before are not sent again.
+    A message cannot be taken back, so an alert is held until the feed has got ``wait_sec``
+    further, or until the input has ``ended``: readings between the two that it compares may
+    still turn up until then. Alerts that were published before are not sent again.
     """
     require_distinct(input_topic, output_topic)
     out = _out(spark, "jump_alert_topic", out_dir)
     topic = FolderTopic(f"{out}/topics", output_topic)
-    alerts = sensor_jump_alert_stream(spark, data_dir, threshold, f"{out}/alerts")
+    found = sensor_jump_alert_stream(spark, data_dir, threshold, f"{out}/alerts", wait_sec, ended)
     value = F.concat_ws(",", csv_text_field(F.col("sensor_id")), double_text(F.col("prev_temp")), double_text(F.col("temp")))
-    topic.append_new(alerts.select(F.col("msg_id").cast("string").alias("key"), value.alias("value")))
+    topic.append_new(found.select(F.col("msg_id").cast("string").alias("key"), value.alias("value")))
     return topic.read(spark).select(F.col("key").cast("bigint").alias("msg_id"), "value")
 
 
@@ -393,7 +408,7 @@ def _event_windows(
     use_utc(spark)
     use_rocksdb_state(spark)
     job = tumbling_windows(size_sec, delay_sec, lateness_sec)
-    return run_by_arrival(_parsed_stream(spark, data_dir), out, job, wait_sec=wait_sec, deliver=deliver)
+    return run_in_order(_parsed_stream(spark, data_dir), out, job, wait_sec * 1_000_000, deliver=deliver)
 
 
 def sensor_window_min_last_lateness(
@@ -466,19 +481,30 @@ def trailing_count_avg(
     """
     use_utc(spark)
     out = _out(spark, "trailing", out_dir)
-    results, _ = run_by_arrival(_parsed_stream(spark, data_dir), out, trailing_rows(preceding, delay_sec), wait_sec=wait_sec)
+    results, _ = run_in_order(_parsed_stream(spark, data_dir), out, trailing_rows(preceding, delay_sec), wait_sec * 1_000_000)
     return results.select("msg_id", "sensor_id", epoch_time("ts_sec").alias("ts"), "cnt", "avg_temp")
 
 
 def avg_temp_retract_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running mean temperature per sensor, streamed as a retract change log."""
-    out = _out(spark, "avg_changes", out_dir)
-    changes = run_ordered(_parsed_stream(spark, data_dir), "sensor_id", out, feed.arrival_avg_changes)
+    rows = _parsed_stream(spark, data_dir).where(F.col("sensor_id").isNotNull()).withColumn("rows", F.lit(1).cast("long"))
+    rule = KeyedRule(
+        lambda rows, chunk: changelog.running_sums(rows, "sensor_id", list(ARRIVAL_ORDER), chunk, rows=F.col("rows")),
+        lambda rows: changelog.avg_change_rows(rows, "sensor_id", "msg_id"),
+        {"temp": "running_sum", "rows": "running_rows"},
+    )
+    changes = run_keyed(rows, "sensor_id", _out(spark, "avg_changes", out_dir), rule)
     return changes.select("sensor_id", "msg_id", "is_add", "avg_temp")
 
 
 def top2_temp_retract_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running top two temperatures per sensor, streamed as a retract change log."""
-    out = _out(spark, "top2_changes", out_dir)
-    changes = run_ordered(_parsed_stream(spark, data_dir), "sensor_id", out, feed.arrival_top2_changes)
+    rows = alerts.usable(_parsed_stream(spark, data_dir), "sensor_id", "temp")
+    rule = KeyedRule(
+        lambda rows, chunk: changelog.running_top2(rows, "sensor_id", list(ARRIVAL_ORDER), chunk, second=F.col("second")),
+        lambda rows: changelog.top2_change_rows(rows, "sensor_id", "msg_id"),
+        {"temp": "top1", "second": "top2"},
+    )
+    rows = rows.withColumn("second", F.lit(None).cast("double"))
+    changes = run_keyed(rows, "sensor_id", _out(spark, "top2_changes", out_dir), rule)
     return changes.select("sensor_id", "msg_id", "is_add", "rank", "temp")
