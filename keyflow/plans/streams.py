@@ -22,6 +22,7 @@ from keyflow.functions.text import explode_tokens
 from keyflow.operators import alerts, changelog, routes
 from keyflow.operators.aggregates import epoch_time
 from keyflow.operators.ordering import ARRIVAL_ORDER
+from keyflow.plans import feed
 from keyflow.plans.messages import MESSAGE_ORDER, PERSON_STORE
 from keyflow.session import new_run_dir, use_utc
 from keyflow.sinks import jdbc, search_index
@@ -33,7 +34,6 @@ from keyflow.streaming import processors
 from keyflow.streaming.arrivals import DEFAULT_WAIT_SEC, run_in_order
 from keyflow.streaming.event_windows import trailing_rows, tumbling_windows
 from keyflow.streaming.keyed import KeyedRule, run_keyed
-from keyflow.streaming.ordered import KeyedLog
 from keyflow.streaming.run import run_available, run_with_timers, use_rocksdb_state
 
 ARRIVAL = ["arrived_at", "msg_id"]
@@ -186,16 +186,19 @@ def sensor_jump_alert_stream(
     Unless the input has ``ended``, alerts are left out while a reading that arrived before
     them may still turn up.
     """
-    rows = alerts.usable(_parsed_stream(spark, data_dir, min_length=20), "sensor_id", "temp")
     rule = KeyedRule(
         lambda rows, chunk: alerts.with_previous(rows, "sensor_id", list(ARRIVAL_ORDER), chunk),
         lambda rows: alerts.jumps(rows, threshold=threshold).select("msg_id", "sensor_id", "prev_temp", "temp"),
     )
-    return run_keyed(rows, "sensor_id", _out(spark, "jump_alerts", out_dir), rule, wait=wait_sec * 1_000_000, ended=ended)
+    return run_keyed(
+        _feed_stream(spark, data_dir), "sensor_id", _out(spark, "jump_alerts", out_dir), rule, wait=wait_sec * 1_000_000,
+        ended=ended, prepare=lambda lines: alerts.usable(_parsed(lines, min_length=20), "sensor_id", "temp"),
+    )
 
 
-def _parsed_stream(spark: SparkSession, data_dir: str, min_length: int | None = None) -> DataFrame:
-    return parse_readings(_feed_stream(spark, data_dir), keep=("msg_id", "arrived_at"), min_length=min_length)
+def _parsed(lines: DataFrame, min_length: int | None = None) -> DataFrame:
+    """The readings of a micro-batch of lines."""
+    return parse_readings(feed.spread(lines), keep=("msg_id", "arrived_at"), min_length=min_length)
 
 
 def jump_alerts_to_topic(
@@ -339,8 +342,8 @@ def person_index_upsert(
 ) -> DataFrame:
     """One document per person name holding its latest message, upserted by name.
 
-    Latest is by message order over all micro-batches, so an old message that
-    turns up late does not replace a newer one.
+    The stream's state holds each name's latest message by message order, so an old
+    message that turns up late does not replace a newer one.
     """
     out = _out(spark, "person_upsert", out_dir)
     src = _person_stream(spark, data_dir)
@@ -348,15 +351,10 @@ def person_index_upsert(
     transport = search_index.BulkFileTransport(f"{out}/index")
     send_docs = search_index.bulk_writer(transport, "person", ["name", "age", "sex"], "name", upsert=True, bulk_size=bulk_size)
 
-    log = KeyedLog(f"{out}/messages", "name")
-
-    def send(batch: DataFrame, batch_id: int) -> None:
-        order = F.struct(*[F.col(c) for c in MESSAGE_ORDER])
-        last = log.add(batch, batch_id).groupBy("name").agg(F.max_by(F.struct("age", "sex"), order).alias("m"))
-        docs = last.select("name", F.col("m.age").cast("string").alias("age"), F.col("m.sex").alias("sex"))
-        send_docs(docs, batch_id)
-
-    run_available(dec.writeStream.foreachBatch(send), f"{out}/checkpoint")
+    use_rocksdb_state(spark)
+    last = dec.groupBy("name").agg(F.max_by(F.struct("age", "sex"), F.struct(*MESSAGE_ORDER)).alias("m"))
+    docs = last.select("name", F.col("m.age").cast("string").alias("age"), F.col("m.sex").alias("sex"))
+    run_available(docs.writeStream.outputMode("update").foreachBatch(send_docs), f"{out}/checkpoint")
     back = search_index.read_index(spark, f"{out}/index", "person", "name string, age string, sex string")
     return back.select("doc_id", "name", "age", "sex")
 
@@ -365,10 +363,11 @@ def person_messages_to_db_table(spark: SparkSession, data_dir: str, out_dir: str
     """Apply person messages to the database table ``person``: update age by name, else insert.
 
     The table starts as the stored person table. A stored name takes the age of
-    its last message, a new one also the sex of its first, in message order
-    over all micro-batches. Messages without a name match nothing: each is
-    inserted once, known by its position in the topic. So neither repeated
-    messages nor repeated batches change the table. Names and sexes of more
+    its last message, a new one also the sex of its first, in message order. The
+    stream's state holds both for each name, so what a micro-batch writes does not
+    depend on what the table holds, and a repeated one changes nothing. Messages
+    without a name match nothing: each is inserted once, known by its position in
+    the topic. Names and sexes of more
     than 32,672 characters are refused by the database.
     """
     out = _out(spark, "person_db", out_dir)
@@ -382,23 +381,26 @@ def person_messages_to_db_table(spark: SparkSession, data_dir: str, out_dir: str
     persons = read_table(spark, data_dir, PERSON_STORE, ["name", "age", "sex"])
     jdbc.create_from(persons.withColumn("message", F.lit(None).cast("string")), target)
     dec = only_ok(decode_persons(_person_stream(spark, data_dir), keep=MESSAGE_ORDER))
-    log = KeyedLog(f"{out}/messages", "name")
     stored_names = persons.select("name").where("name is not null").distinct().withColumn("stored", F.lit(True))
+    use_rocksdb_state(spark)
+    order = F.struct(*MESSAGE_ORDER)
+    position = F.when(F.col("name").isNull(), F.concat_ws(":", "kafka_partition", "kafka_offset"))
+    known = dec.groupBy("name", position.alias("message")).agg(
+        F.max_by(F.struct("age"), order)["age"].alias("age"), F.min_by(F.struct("sex"), order)["sex"].alias("sex")
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        order = F.struct(*[F.col(c) for c in MESSAGE_ORDER])
-        named = log.add(batch, batch_id).groupBy("name").agg(
-            F.max_by(F.struct("age"), order)["age"].alias("age"), F.min_by(F.struct("sex"), order)["sex"].alias("sex")
-        )
-        named = named.join(stored_names, "name", "left").withColumn("message", F.lit(None).cast("string"))
-        columns = ["name", "age", "sex", "message"]
-        jdbc.merge_batch(named.where("stored").select(columns), target, batch_id, update_columns=["age"])
-        jdbc.merge_batch(named.where("stored is null").select(columns), target, batch_id, update_columns=["age", "sex"])
-        position = F.concat_ws(":", "kafka_partition", "kafka_offset").alias("message")
-        unnamed = batch.where("name is null").select("name", "age", "sex", position).dropDuplicates(["message"])
-        jdbc.merge_batch(unnamed, replace(target, keys=("message",)), batch_id, update_columns=["age"])
-
-    run_available(dec.writeStream.foreachBatch(apply), f"{out}/checkpoint")
+        changed = batch.join(stored_names, "name", "left").select("name", "age", "sex", "message", "stored").persist()
+        by_message = replace(target, keys=("message",))
+        for rows, table, update in (
+            (changed.where("stored"), target, ["age"]),
+            (changed.where("stored is null and name is not null"), target, ["age", "sex"]),
+            (changed.where("name is null"), by_message, ["age"]),
+        ):
+            jdbc.merge_batch(rows.drop("stored"), table, batch_id, update_columns=update)
+        changed.unpersist()
+
+    run_available(known.writeStream.outputMode("update").foreachBatch(apply), f"{out}/checkpoint")
     return jdbc.read_table(spark, target).select("name", "age", "sex")
 
 
@@ -408,7 +410,7 @@ def _event_windows(
     use_utc(spark)
     use_rocksdb_state(spark)
     job = tumbling_windows(size_sec, delay_sec, lateness_sec)
-    return run_in_order(_parsed_stream(spark, data_dir), out, job, wait_sec * 1_000_000, deliver=deliver)
+    return run_in_order(_feed_stream(spark, data_dir), out, job, wait_sec * 1_000_000, deliver=deliver, prepare=_parsed)
 
 
 def sensor_window_min_last_lateness(
@@ -481,30 +483,34 @@ def trailing_count_avg(
     """
     use_utc(spark)
     out = _out(spark, "trailing", out_dir)
-    results, _ = run_in_order(_parsed_stream(spark, data_dir), out, trailing_rows(preceding, delay_sec), wait_sec * 1_000_000)
+    job = trailing_rows(preceding, delay_sec)
+    results, _ = run_in_order(_feed_stream(spark, data_dir), out, job, wait_sec * 1_000_000, prepare=_parsed)
     return results.select("msg_id", "sensor_id", epoch_time("ts_sec").alias("ts"), "cnt", "avg_temp")
 
 
 def avg_temp_retract_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running mean temperature per sensor, streamed as a retract change log."""
-    rows = _parsed_stream(spark, data_dir).where(F.col("sensor_id").isNotNull()).withColumn("rows", F.lit(1).cast("long"))
     rule = KeyedRule(
         lambda rows, chunk: changelog.running_sums(rows, "sensor_id", list(ARRIVAL_ORDER), chunk, rows=F.col("rows")),
         lambda rows: changelog.avg_change_rows(rows, "sensor_id", "msg_id"),
         {"temp": "running_sum", "rows": "running_rows"},
     )
-    changes = run_keyed(rows, "sensor_id", _out(spark, "avg_changes", out_dir), rule)
+    changes = run_keyed(
+        _feed_stream(spark, data_dir), "sensor_id", _out(spark, "avg_changes", out_dir), rule,
+        prepare=lambda lines: _parsed(lines).withColumn("rows", F.lit(1).cast("long")),
+    )
     return changes.select("sensor_id", "msg_id", "is_add", "avg_temp")
 
 
 def top2_temp_retract_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running top two temperatures per sensor, streamed as a retract change log."""
-    rows = alerts.usable(_parsed_stream(spark, data_dir), "sensor_id", "temp")
     rule = KeyedRule(
         lambda rows, chunk: changelog.running_top2(rows, "sensor_id", list(ARRIVAL_ORDER), chunk, second=F.col("second")),
         lambda rows: changelog.top2_change_rows(rows, "sensor_id", "msg_id"),
         {"temp": "top1", "second": "top2"},
     )
-    rows = rows.withColumn("second", F.lit(None).cast("double"))
-    changes = run_keyed(rows, "sensor_id", _out(spark, "top2_changes", out_dir), rule)
+    changes = run_keyed(
+        _feed_stream(spark, data_dir), "sensor_id", _out(spark, "top2_changes", out_dir), rule,
+        prepare=lambda lines: alerts.usable(_parsed(lines), "sensor_id", "temp").withColumn("second", F.lit(None).cast("double")),
+    )
     return changes.select("sensor_id", "msg_id", "is_add", "rank", "temp")

@@ -41,15 +41,17 @@ def run_keyed(
     position: Column | None = None,
     wait: int = DEFAULT_WAIT_SEC * 1_000_000,
     ended: bool = True,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataFrame:
     """Run a stream of rows with a non-null ``key`` and return the results of all of them.
 
-    ``order`` tells a key's rows apart; ``position``, ``wait`` and ``ended`` are those of
-    ``run_in_order``. Results hold the key. All is kept under ``out``, for a later run to go on from.
+    ``order`` tells a key's rows apart; ``position``, ``wait``, ``ended`` and ``prepare`` are
+    those of ``run_in_order``. Results hold the key. All is kept under ``out``, for a later run to go on from.
     """
     at = F.struct(*order)
     position = arrival_micros() if position is None else position
-    columns = rows.columns
+    empty = prepare(rows.sparkSession.createDataFrame([], rows.schema))
+    columns = empty.columns
 
     def scanned(rows: DataFrame) -> DataFrame:
         return rule.scan(with_chunk(rows, position, "_chunk", key=key), "_chunk")
@@ -68,10 +70,9 @@ def run_keyed(
         others = state.join(first, key, "left_anti")
         return Step(rule.results(done.where(~F.col("carried"))), anew, last.unionByName(others), (first, anew, done))
 
-    empty = rows.sparkSession.createDataFrame([], rows.schema)
     schema = rule.results(scanned(empty.withColumn("carried", F.lit(False)))).schema
-    job = OrderedJob(step, schema, empty.select(key).schema, rows.schema, keeps_rows=True)
-    results, anew = run_in_order(rows, out, job, wait, position, ended=ended)
+    job = OrderedJob(step, schema, empty.select(key).schema, empty.schema, keeps_rows=True)
+    results, anew = run_in_order(rows, out, job, wait, position, ended=ended, prepare=prepare)
     anew = anew.groupBy(key).agg(F.max("batch_id").alias("since"))
     valid = results.join(anew, key, "left").where(F.col("since").isNull() | (F.col("batch_id") >= F.col("since")))
     return valid.select(schema.names)

@@ -84,3 +84,41 @@ def test_far_off_clock_gives_no_error(spark, tmp_path):
     df = spark.createDataFrame(rows, "msg_id long, line string").withColumn("arrived_at", F.current_timestamp())
     df.withColumn("source_host", F.lit("h")).write.parquet(f"{tmp_path}/reading_lines.parquet")
     assert feed.late_reading_routes(spark, str(tmp_path)).count() == 2
+
+
+def feed_part(spark, folder, *rows):
+    """Add a file with readings ``(msg_id, arrival second, temperature)`` of one sensor."""
+    df = spark.createDataFrame(rows, "msg_id long, sec long, temp double")
+    line = F.concat(F.lit("sensor_12345,1709251519,"), "temp")
+    df.select("msg_id", F.timestamp_seconds("sec").alias("arrived_at"), F.lit("h").alias("source_host"), line.alias("line")).coalesce(
+        1
+    ).write.mode("append").parquet(f"{folder}/reading_lines.parquet")
+
+
+def test_no_alert_is_published_before_its_order_is_final(spark, tmp_path):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+
+    def published(ended=False):
+        return {(r.msg_id, r.value) for r in streams.jump_alerts_to_topic(spark, folder, out_dir=out, ended=ended).collect()}
+
+    feed_part(spark, folder, (1, 1000, 10.0), (3, 1010, 24.0))
+    assert published() == set()
+    feed_part(spark, folder, (2, 1005, 17.0))
+    assert published() == set()
+    feed_part(spark, folder, (4, 9000, 50.0))
+    assert published() == set()  # 10, 17 and 24 do not jump, and 50 may still change
+    assert published(ended=True) == {(4, "sensor_12345,24.0,50.0")}
+
+
+def test_a_micro_batch_does_not_read_earlier_rows(spark, tmp_path):
+    """Files of an earlier batch can be gone once it is worked off, as long as rows come in order."""
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for i in range(4):
+        feed_part(spark, folder, (2 * i, 10_000 * i, 10.0), (2 * i + 1, 10_000 * i + 1, 20.0 + i))
+        got = streams.avg_temp_retract_stream(spark, folder, out)
+        for old in range(i):
+            shutil.rmtree(f"{out}/rows/batch_id={old}", ignore_errors=True)
+    want = feed.avg_temp_changes(spark, folder)
+    assert bag(got.collect()) == bag(want.collect())
+    written = spark.read.parquet(f"{out}/results")
+    assert written.count() == written.select("msg_id", "is_add").distinct().count()
