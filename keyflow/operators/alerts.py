@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.scan import previous_values
+from keyflow.operators.scan import DEFAULT_TARGET_ROWS, previous_values
 from keyflow.session import materialize
 
 
@@ -70,8 +70,15 @@ def jumps(d: DataFrame, value: str = "temp", threshold: float = 10.0, prev_col:
     return d.where(F.col(prev_col).isNotNull() & ~F.isnan(change) & (change > F.lit(float(threshold))))
 
 
-# Pandas calls per shuffle partition that small keys are dealt to.
+# Least number of pandas calls per shuffle partition that small keys are dealt to.
 KEYS_CALLS_PER_TASK = 4
+
+
+def calls_for(rows: int, partitions: int, rows_per_call: int = DEFAULT_TARGET_ROWS) -> int:
+    """How many pandas calls share ``rows``, so that each gets about one chunk at most."""
+    return max(partitions * KEYS_CALLS_PER_TASK, -(-rows // rows_per_call))
+
+
 ALERT_SCHEMA_FIELDS = "armed_at long, fired_at long"
 
 
@@ -303,7 +310,7 @@ def sustained_rise_alerts(
 
     # Keys with one chunk are small: many of them share a call.
     with_entry = rows.join(entries, on=[key, chunk_col], how="inner")
-    calls = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * KEYS_CALLS_PER_TASK
+    calls = calls_for(rows.count(), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     call = F.when(F.col("_only_chunk"), F.pmod(F.xxhash64(key), F.lit(calls))).otherwise(F.xxhash64(key, chunk_col))
     schema = f"{key} string, {ALERT_SCHEMA_FIELDS}"
     return with_entry.groupBy(call.alias("_call")).applyInPandas(emit_each, schema)

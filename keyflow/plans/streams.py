@@ -34,6 +34,7 @@ from keyflow.streaming import processors
 from keyflow.streaming.arrivals import DEFAULT_WAIT_SEC, run_in_order
 from keyflow.streaming.event_windows import trailing_rows, tumbling_windows
 from keyflow.streaming.keyed import KeyedRule, run_keyed
+from keyflow.streaming.rises import sustained_rises
 from keyflow.streaming.run import run_available, run_with_timers, use_rocksdb_state
 
 ARRIVAL = ["arrived_at", "msg_id"]
@@ -295,6 +296,27 @@ def sensor_sustained_rise_alerts(
     )
 
 
+def sustained_rise_alerts_arrival_clock(
+    spark: SparkSession, data_dir: str, duration_sec: int = 10, out_dir: str | None = None, wait_sec: int = DEFAULT_WAIT_SEC
+) -> DataFrame:
+    """Rise-then-no-fall alerts on the line stream, with arrival time as the timer clock.
+
+    An alert is raised once the feed has passed its deadline, also if the sensor has gone
+    silent. Deadlines still pending when the input ends are raised then.
+    """
+    use_utc(spark)
+    results, _ = run_in_order(
+        _feed_stream(spark, data_dir), _out(spark, "rises", out_dir), sustained_rises(duration_sec * 1_000_000),
+        wait_sec * 1_000_000, prepare=lambda lines: alerts.usable(_parsed(lines, min_length=20), "sensor_id", "temp"),
+    )
+    return results.select(
+        "sensor_id",
+        F.timestamp_micros("armed_at").alias("armed_at"),
+        F.timestamp_micros("fired_at").alias("fired_at"),
+        alerts.rise_message(F.col("sensor_id"), F.lit(f"{duration_sec} seconds")).alias("message"),
+    )
+
+
 # ---------------------------------------------------------------- person messages
 
 
