@@ -15,6 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.functions.accumulators import Accumulator, accumulate, top
 from keyflow.functions.codecs import csv_reading_message, csv_text_field, double_text
 from keyflow.functions.readings import parse_readings, validate_lines
 from keyflow.functions.records import decode_persons, only_ok
@@ -158,6 +159,27 @@ def threshold_split_readings(
     return spark.read.parquet(f"{out}/routes").select("line_no", "sensor_id", "ts_sec", "temp", "route")
 
 
+def sensor_user_aggregates(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    own: Accumulator | None = None,
+) -> DataFrame:
+    """A user's own aggregate of each sensor's temperatures, kept current on a stream.
+
+    By default the two highest temperatures. Each micro-batch writes the new results of the
+    sensors that it touches; returned are the latest of every sensor.
+    """
+    out = _out(spark, "user_aggregates", out_dir)
+    use_rocksdb_state(spark)
+    own = own or top(2)
+    current = accumulate(_readings_stream(spark, data_dir), "sensor_id", "temp", own)
+    run_available(current.writeStream.outputMode("update").foreachBatch(batch_folder_writer(f"{out}/updates")), f"{out}/checkpoint")
+    updates = read_batches(spark, f"{out}/updates", f"sensor_id string, {own.schema}")
+    latest = updates.groupBy("sensor_id").agg(F.max("batch_id").alias("batch_id"))
+    return updates.join(latest, ["sensor_id", "batch_id"]).drop("batch_id")
+
+
 # ---------------------------------------------------------------- feed
 
 
