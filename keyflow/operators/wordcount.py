@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import explode_tokens
-from keyflow.operators.scan import Running, running_aggregates
+from keyflow.operators.ordering import with_chunk
+from keyflow.operators.scan import DEFAULT_TARGET_ROWS, Running, running_aggregates
 
 
 def word_count(df: DataFrame, line_col: str = "line", sep: str = " ", keep_empty: bool = True) -> DataFrame:
@@ -19,18 +20,17 @@ def running_word_counts(
     df: DataFrame,
     line_id: str = "line_id",
     line_col: str = "line",
-    chunk_col: str = "_chunk",
     sep: str = " ",
+    target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """``(line_id, pos, word, cnt)``: the count of each non-empty word at every occurrence.
 
-    Occurrences are ordered by ``(line_id, pos)``. ``chunk_col`` must be an
-    order-monotone bucket of ``line_id`` already present on ``df``; frequent
-    words are then counted chunk by chunk instead of in one task.
+    Occurrences are ordered by ``(line_id, pos)``. Words with more than ``target_rows``
+    occurrences are counted in ranges of lines instead of in one task.
     """
-    toks = explode_tokens(df, line_col, keep=(line_id, chunk_col), sep=sep, keep_empty=False, with_pos=True)
-    toks = toks.withColumn("pos", F.col("pos").cast("int"))
+    toks = explode_tokens(df, line_col, keep=(line_id,), sep=sep, keep_empty=False, with_pos=True)
+    toks = with_chunk(toks.withColumn("pos", F.col("pos").cast("int")), F.col(line_id), "_chunk", target_rows, key="word")
     counted = running_aggregates(
-        toks, ["word"], [F.col(line_id), F.col("pos")], chunk_col, [Running("cnt", "count", F.lit(1))]
+        toks, ["word"], [F.col(line_id), F.col("pos")], "_chunk", [Running("cnt", "count", F.lit(1))]
     )
     return counted.select(line_id, "pos", "word", "cnt")

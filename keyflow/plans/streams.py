@@ -18,23 +18,24 @@ from pyspark.sql import functions as F
 from keyflow.functions.accumulators import Accumulator, accumulate, top
 from keyflow.functions.codecs import csv_reading_message, csv_text_field, double_text
 from keyflow.functions.readings import parse_readings, validate_lines
-from keyflow.functions.records import decode_persons, only_ok
+from keyflow.functions.records import decode_persons, decode_startup_logs, local_time_parts, only_ok
 from keyflow.functions.text import explode_tokens
 from keyflow.operators import alerts, changelog, routes
 from keyflow.operators.aggregates import epoch_time
 from keyflow.operators.ordering import ARRIVAL_ORDER
 from keyflow.plans import feed
-from keyflow.plans.messages import MESSAGE_ORDER, PERSON_STORE
+from keyflow.plans.messages import MESSAGE_ORDER, PERSON_STORE, STARTUP_MESSAGES, STARTUP_RECORD
 from keyflow.session import new_run_dir, use_utc
 from keyflow.sinks import jdbc, search_index
-from keyflow.sinks.batches import batch_folder_writer, read_batches, routed_folder_writer
-from keyflow.sinks.files import EXACT_CSV_OPTIONS, EXACT_CSV_READ_OPTIONS, write_routes
+from keyflow.sinks.batches import batch_folder_writer, read_batches
+from keyflow.sinks.files import EXACT_CSV_OPTIONS, EXACT_CSV_READ_OPTIONS, escaped, unescaped, write_routes
 from keyflow.sources.tables import READINGS_CSV_SCHEMA, read_stream_table, read_table
 from keyflow.sources.topics import FolderTopic, require_distinct
 from keyflow.streaming import processors
 from keyflow.streaming.arrivals import DEFAULT_WAIT_SEC, run_in_order
 from keyflow.streaming.event_windows import trailing_rows, tumbling_windows
 from keyflow.streaming.keyed import KeyedRule, run_keyed
+from keyflow.streaming.outputs import run_to_outputs
 from keyflow.streaming.rises import sustained_rises
 from keyflow.streaming.run import run_available, run_with_timers, use_rocksdb_state
 
@@ -96,14 +97,14 @@ def readings_to_csv_files(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Copy the reading table as an insert-only stream into headerless CSV files.
 
     The CSV file sink only accepts append output, so an updating result is
-    refused when the query starts. Values round-trip exactly: empty strings
-    are quoted, nulls are empty fields, spaces are kept, NaN stays NaN.
+    refused when the query starts. Values round-trip exactly, line breaks and the
+    text of the null marker included.
     """
     out = _out(spark, "readings_csv", out_dir)
     src = _readings_stream(spark, data_dir).select("sensor_id", "ts_sec", "temp")
-    writer = src.writeStream.format("csv").options(**EXACT_CSV_OPTIONS).option("path", f"{out}/csv").outputMode("append")
+    writer = escaped(src).writeStream.format("csv").options(**EXACT_CSV_OPTIONS).option("path", f"{out}/csv").outputMode("append")
     run_available(writer, f"{out}/checkpoint")
-    return spark.read.schema(READINGS_CSV_SCHEMA).options(**EXACT_CSV_READ_OPTIONS).csv(f"{out}/csv")
+    return unescaped(spark.read.schema(READINGS_CSV_SCHEMA).options(**EXACT_CSV_READ_OPTIONS).csv(f"{out}/csv"))
 
 
 def _running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,14 +187,41 @@ def sensor_user_aggregates(
 def sensor_threshold_side_output(
     spark: SparkSession, data_dir: str, threshold: float = 30.0, out_dir: str | None = None
 ) -> DataFrame:
-    """Route parsed feed readings to a main and a side folder as a stream."""
-    out = _out(spark, "threshold_routes", out_dir)
-    lines = _feed_stream(spark, data_dir, ("msg_id", "line"))
-    parsed = parse_readings(lines, keep=("msg_id",), min_length=20)
-    routed = routes.with_threshold_route(parsed, "temp", threshold)
-    run_available(routed.writeStream.foreachBatch(routed_folder_writer(out)), f"{out}/checkpoint")
-    back = spark.read.parquet(f"{out}/_batches")
-    return back.select("msg_id", "sensor_id", "ts_sec", "temp", "route")
+    """Deliver parsed feed readings above the threshold to one output and all others to a second."""
+    columns = ["msg_id", "sensor_id", "ts_sec", "temp"]
+    routed = run_to_outputs(
+        _feed_stream(spark, data_dir, ("msg_id", "line")),
+        _out(spark, "threshold_routes", out_dir),
+        lambda lines: routes.with_threshold_route(
+            parse_readings(feed.spread(lines), keep=("msg_id",), min_length=20), "temp", threshold
+        ),
+        {name: (F.col("route") == name, columns) for name in ("main", "side")},
+    )
+    main, side = (routed[name].withColumn("route", F.lit(name)) for name in ("main", "side"))
+    return main.unionByName(side)
+
+
+def reading_line_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check every line of the feed: good ones go to a typed table, bad ones to a quarantine.
+
+    The quarantine has the line with the reason, and ``counts`` the number of both.
+    Returns one row for each line.
+    """
+    checked = run_to_outputs(
+        _feed_stream(spark, data_dir, ("msg_id", "line")),
+        _out(spark, "line_check", out_dir),
+        lambda lines: validate_lines(feed.spread(lines), keep=("msg_id", "line")),
+        {"table": (F.col("ok"), ["msg_id", "sensor_id", "ts_sec", "temp"]), "quarantine": (~F.col("ok"), ["msg_id", "line", "reason"])},
+    )
+    return _good_and_bad(checked, ["msg_id"], "sensor_id string, ts_sec long, temp double")
+
+
+def _good_and_bad(checked: dict[str, DataFrame], ids: list[str], fields: str) -> DataFrame:
+    """Rows of ``table`` and ``quarantine`` with ``ok``, their fields and the reason."""
+    fields = [field.split() for field in fields.split(", ")]
+    good = checked["table"].select(*ids, F.lit(True).alias("ok"), *[name for name, _ in fields], F.lit(None).cast("string").alias("reason"))
+    missing = [F.lit(None).cast(kind).alias(name) for name, kind in fields]
+    return good.unionByName(checked["quarantine"].select(*ids, F.lit(False).alias("ok"), *missing, "reason"))
 
 
 def sensor_jump_alert_stream(
@@ -346,6 +374,36 @@ def _person_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stream_table(spark, data_dir, "person_messages", ["kafka_partition", "kafka_offset", "kafka_ts", "value"])
 
 
+def person_message_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode person messages into a table, and quarantine rejected ones with their reason.
+
+    Returns one row for each message.
+    """
+    ids = ["kafka_partition", "kafka_offset"]
+    checked = run_to_outputs(
+        _person_stream(spark, data_dir),
+        _out(spark, "person_check", out_dir),
+        lambda messages: decode_persons(messages, keep=(*ids, "value")),
+        {"table": (F.col("ok"), [*ids, "name", "age", "sex"]), "quarantine": (~F.col("ok"), [*ids, "value", "reason"])},
+    )
+    return _good_and_bad(checked, ids, "name string, age long, sex string")
+
+
+def startup_log_decode(spark: SparkSession, data_dir: str, time_zone: str = "UTC", out_dir: str | None = None) -> DataFrame:
+    """Decode app start-up messages into a table, stamped with the local time of ``ts``.
+
+    Messages that are not JSON objects are set aside in ``quarantine`` with their reason.
+    """
+    ids = ["kafka_partition", "kafka_offset"]
+    checked = run_to_outputs(
+        read_stream_table(spark, data_dir, STARTUP_MESSAGES, [*ids, "value"]),
+        _out(spark, "startup_check", out_dir),
+        lambda messages: decode_startup_logs(messages, keep=(*ids, "value")).select("*", *local_time_parts(F.col("ts"), time_zone)),
+        {"table": (F.col("ok"), STARTUP_RECORD), "quarantine": (~F.col("ok"), [*ids, "value", "reason"])},
+    )
+    return checked["table"]
+
+
 def person_messages_to_search_index(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, bulk_size: int = search_index.DEFAULT_BULK_SIZE
 ) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from keyflow.functions.text import explode_tokens
 from keyflow.operators import wordcount
 from keyflow.operators.aggregates import approx_distinct
-from keyflow.operators.ordering import with_chunk
 from keyflow.operators.scan import DEFAULT_TARGET_ROWS
 from keyflow.sinks.files import read_word_count_csv, write_word_count_csv
 from keyflow.session import new_run_dir
@@ -89,8 +88,7 @@ def word_count_running_history(
 ) -> DataFrame:
     """The running count of each non-empty word at every occurrence, in line order."""
     lines = text_lines(spark, data_dir, ("line_id", "line"))
-    lines = with_chunk(lines, F.col("line_id"), "_chunk", max(1, target_rows // 20))
-    return wordcount.running_word_counts(lines, "line_id", "line", "_chunk")
+    return wordcount.running_word_counts(lines, "line_id", "line", target_rows=target_rows)
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -25,15 +25,3 @@ def batch_folder_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame,
 def read_batches(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
     """All batches written by :func:`batch_folder_writer` (with a ``batch_id`` column)."""
     return spark.read.schema(f"{schema}, batch_id long").format(fmt).load(path)
-
-
-def routed_folder_writer(path: str, route_col: str = "route") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each route of a batch to its own folder.
-
-    Rows land in ``{path}/{route}/batch_id=n``; the route column is the folder.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy(route_col).parquet(f"{path}/_batches/batch_id={batch_id}")
-
-    return write

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # CSV options that keep values exactly: no trimming of surrounding spaces,
@@ -31,6 +33,35 @@ EXACT_CSV_READ_OPTIONS = {
 }
 
 
+def escaped(df: DataFrame) -> DataFrame:
+    """``df`` with backslashes and line breaks in its texts written as escapes.
+
+    A CSV row then is one line, and no text equals the null marker.
+    """
+
+    def escape(text: Column) -> Column:
+        return F.replace(F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+    return _with_texts(df, escape)
+
+
+def unescaped(df: DataFrame) -> DataFrame:
+    """The reverse of :func:`escaped`."""
+
+    def unescape(text: Column) -> Column:
+        parts = F.split(text, r"\\\\", -1)  # at escaped backslashes
+        line_breaks = F.transform(
+            parts, lambda part: F.replace(F.replace(part, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+        )
+        return F.array_join(line_breaks, "\\")
+
+    return _with_texts(df, unescape)
+
+
+def _with_texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*[change(F.col(name)).alias(name) if kind == "string" else name for name, kind in df.dtypes])
+
+
 def write_word_count_csv(counts: DataFrame, path: str) -> None:
     """One headerless file of ``word,count`` lines, written without quoting.
 

@@ -138,13 +138,15 @@ def read_index(spark: SparkSession, root: str, index: str, doc_schema: str) -> D
     Documents without an id are kept one per action; documents with an id
     keep the last version written (by batch, partition and line).
     """
-    files = spark.read.text(os.path.join(root, index), wholetext=True).withColumn("_file", F.input_file_name())
-    lines = files.select("_file", F.posexplode(F.filter(F.split("value", "\n"), lambda line: line != "")).alias("_line", "_text"))
-    action = lines.where(F.col("_line") % 2 == 0).select("_file", (F.col("_line") / 2).cast("int").alias("_n"), "_text")
-    body = lines.where(F.col("_line") % 2 == 1).select(
-        "_file", ((F.col("_line") - 1) / 2).cast("int").alias("_n"), F.col("_text").alias("_body")
+    requests = spark.read.option("lineSep", "\n\n").text(os.path.join(root, index))
+    at = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    lines = F.filter(F.split("value", "\n"), lambda line: line != "")
+    requests = requests.select(at.alias("_file"), lines.alias("_lines")).where(F.size("_lines") > 1)
+    actions = F.transform(
+        F.sequence(F.lit(0), F.size("_lines") - 2, F.lit(2)),
+        lambda i: F.struct(F.get("_lines", i).alias("_text"), F.get("_lines", i + 1).alias("_body")),
     )
-    pairs = action.join(body, ["_file", "_n"])
+    pairs = requests.select("_file", F.posexplode(actions).alias("_n", "_pair")).select("_file", "_n", "_pair.*")
     act = F.from_json("_text", "map<string, struct<_index: string, _id: string>>")
     pairs = pairs.select(
         "_file",

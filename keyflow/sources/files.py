@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyflow.sinks.files import EXACT_CSV_READ_OPTIONS
+from keyflow.sinks.files import EXACT_CSV_READ_OPTIONS, unescaped
 
 
 def text_lines(spark: SparkSession, path: str, stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,11 +30,15 @@ def csv_table(
     view: str | None = None,
     stream: bool = False,
     options: dict[str, str] | None = None,
+    escapes: bool = False,
 ) -> DataFrame:
-    """Headerless CSV files read with ``schema``, optionally registered as ``view``."""
+    """Headerless CSV files read with ``schema``, optionally registered as ``view``.
+
+    ``escapes`` tells that texts were escaped with :func:`keyflow.sinks.files.escaped`.
+    """
     opts = {**EXACT_CSV_READ_OPTIONS, "mode": "PERMISSIVE", **(options or {})}
     reader = (spark.readStream if stream else spark.read).schema(schema).options(**opts)
-    df = reader.csv(path)
+    df = unescaped(reader.csv(path)) if escapes else reader.csv(path)
     if view:
         df.createOrReplaceTempView(view)
     return df
