@@ -9,13 +9,14 @@ common, in order, are at least ``SIMILARITY`` of all their shingles.
 
 Identical word sequences are handled as one text throughout. In a bucket each text
 is compared with one member at first. Buckets whose texts are not all in one class
-by then are compared completely if they are small. Large ones go into further rounds
-with a few other members, until a round finds few new links. So large classes come
-together, although most of their pairs are never formed.
+by then are compared completely if they are small. In large ones each text is compared
+with two other members, and again until a round finds few new links. So large classes
+come together, although most of their pairs are never formed.
 
 Large buckets can still hold several classes, as many texts may share a long passage
 and little else. Their texts are then matched by their rarest shingles, of which two
-texts that are alike always share one. This last step misses no pair.
+texts that are alike always share one: first one pair for each two classes, then all
+pairs of the classes that are still apart. This last step misses no pair.
 """
 
 from __future__ import annotations
@@ -45,9 +46,9 @@ KEPT = 4
 # Share of the shingles of two texts together that must match.
 MATCHED = SIMILARITY / (1 + SIMILARITY)
 # Orders by which later rounds choose members of a large bucket to compare with.
-ENDS = 8
+ENDS = 1
 # Buckets of at most so many texts are compared completely.
-SMALL_BUCKET = 2 * ENDS
+SMALL_BUCKET = 16
 # Such rounds go on while more than one in so many pairs is alike.
 WORTHWHILE = 10
 # Shingles are counted by this many leading bits of their 32.
@@ -203,12 +204,20 @@ def linked_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
         classes = connected_classes(links)
         if settled:
             break
-    rest = stored(unsettled_texts(met, classes), "near_copies")
-    if rest.isEmpty():
-        return classes
-    pairs = stored(pairs_by_rare_shingles(rest, sequences).join(compared, ["a", "b"], "left_anti"), "near_copies")
-    links = stored(alike_pairs(pairs, sequences), "near_copies")
-    return classes if links.isEmpty() else connected_classes(links.union(classes))
+    leading = None
+    for whole in (False, True):
+        rest = stored(unsettled_texts(met, classes), "near_copies")
+        if rest.isEmpty():
+            break
+        if leading is None:
+            leading = stored(leading_shingles(sequences.join(rest, "text", "left_semi")), "near_copies")
+        pairs = pairs_by_leading_shingles(leading.join(rest, "text"), whole)
+        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"), "near_copies")
+        links = stored(alike_pairs(pairs, sequences), "near_copies")
+        compared = compared.union(pairs)
+        if not links.isEmpty():
+            classes = connected_classes(links.union(classes))
+    return classes
 
 
 def sequences_of(docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -265,8 +274,8 @@ def unsettled_texts(met: DataFrame, classes: DataFrame) -> DataFrame:
     return members.join(several, "band", "left_semi").select("text", "class").distinct()
 
 
-def pairs_by_rare_shingles(texts: DataFrame, sequences: DataFrame) -> DataFrame:
-    """All pairs of different classes that can be alike, by the shingles few texts have.
+def leading_shingles(sequences: DataFrame) -> DataFrame:
+    """``text, size, shingle, left``: the rarest shingles of each text, of which two texts that are alike share one.
 
     Put the shingles of all texts in one order. From the first shingle that two
     texts have in common, both must have as many left as they need to share. So
@@ -274,31 +283,54 @@ def pairs_by_rare_shingles(texts: DataFrame, sequences: DataFrame) -> DataFrame:
     one. With rare shingles first, texts that share only a common passage do not
     meet. The order has to be the same for all texts, but counts may be rough.
     """
-    sequences = sequences.join(texts, "text").select("text", "class", "shingles")
     counts = shingle_counts(sequences)
 
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, group, items in zip(*(column.to_pylist() for column in batch.columns)):
+            for text, items in zip(*(column.to_pylist() for column in batch.columns)):
                 size = len(items) // 4
                 values = np.unique(np.frombuffer(items, np.uint32))
                 found = counts[values >> (32 - COUNTED_BITS)]
                 order = np.argsort(found, kind="stable")
                 left = np.arange(len(values), 0, -1)
                 use = (left >= SIMILARITY * size - 1e-9) & (found[order] > 1)  # one that no other text has joins nothing
-                columns = [np.full(use.sum(), x) for x in (text, group, size)] + [values[order][use].astype(np.int64), left[use]]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["text", "class", "size", "shingle", "left"])
+                columns = [np.full(use.sum(), x) for x in (text, size)] + [values[order][use].astype(np.int64), left[use]]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["text", "size", "shingle", "left"])
+
+    return sequences.select("text", "shingles").mapInArrow(leading, "text long, size long, shingle long, left long")
+
+
+def pairs_by_leading_shingles(longer: DataFrame, whole: bool) -> DataFrame:
+    """Pairs of texts of different classes that can be alike, by a leading shingle that they share.
 
-    longer = stored(sequences.mapInArrow(leading, "text long, class long, size long, shingle long, left long"), "near_copies")
+    All such pairs if ``whole``. Else each two classes meet in one pair for each shingle, which
+    is enough to join most classes that belong together before all pairs are formed.
+    """
     shorter = longer.filter(F.col("left") >= 2 * MATCHED * F.col("size") - 1e-9)
-    # Classes meet before their texts do, so that no pair within a class is formed.
-    classes = shorter.select("shingle", "class").distinct().join(
-        longer.select("shingle", F.col("class").alias("other_class")).distinct(), "shingle"
+    # Classes meet before their texts do, so that no pair within a class is formed. Two texts
+    # can only be alike if each has at least MATCHED of both sizes left, so what a text has left
+    # beyond MATCHED of its own size must cover that share of the other's.
+    spare = F.col("left") - MATCHED * F.col("size") + 1e-9
+
+    def by_class(texts: DataFrame, prefix: str) -> DataFrame:
+        found = texts.groupBy("shingle", F.col("class").alias(f"{prefix}class"))
+        return found.agg(
+            F.max(spare).alias(f"{prefix}most_spare"), (MATCHED * F.min("size")).alias(f"{prefix}least_needed"),
+            F.max_by("text", F.struct(spare, F.xxhash64("text", "shingle"))).alias(f"{prefix}text"),
+        )
+
+    classes = by_class(shorter, "").join(by_class(longer, "other_"), "shingle").filter(
+        "class <> other_class and most_spare >= other_least_needed and other_most_spare >= least_needed"
+    )
+    if not whole:
+        return classes.select(F.least("text", "other_text").alias("a"), F.greatest("text", "other_text").alias("b")).distinct()
+    classes = classes.drop("text", "other_text")
+    one = shorter.select("shingle", "class", F.col("text").alias("one"), spare.alias("spare"), (MATCHED * F.col("size")).alias("needed"))
+    other = longer.select(
+        "shingle", F.col("class").alias("other_class"), "text", spare.alias("other_spare"), (MATCHED * F.col("size")).alias("other_needed")
     )
-    one = shorter.select("shingle", "class", F.col("text").alias("one"), F.col("size").alias("one_size"), F.col("left").alias("one_left"))
-    other = longer.withColumnRenamed("class", "other_class")
-    pairs = classes.filter("class <> other_class").join(one, ["shingle", "class"]).join(other, ["shingle", "other_class"])
-    pairs = pairs.filter(F.least("one_left", "left") >= MATCHED * (F.col("one_size") + F.col("size")) - 1e-9)
+    pairs = classes.join(one, ["shingle", "class"]).filter("spare >= other_least_needed and other_most_spare >= needed")
+    pairs = pairs.join(other, ["shingle", "other_class"]).filter("spare >= other_needed and other_spare >= needed")
     return pairs.select(F.least("one", "text").alias("a"), F.greatest("one", "text").alias("b")).distinct()
 
 
