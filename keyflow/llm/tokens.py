@@ -76,7 +76,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        # Literals such as <|endoftext|> have an id of their own, whatever stands around them.
+        self.special = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocab = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
         self.ends_word[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
@@ -92,9 +93,13 @@ class WordEncoder:
         size = 0
         for text in texts:
             text = text or ""
-            if len(text) > CHARS_AT_A_TIME:
+            special = self._has_special(text)
+            if special or len(text) > CHARS_AT_A_TIME:
                 yield from self.cache.encode(batch)
-                yield np.concatenate([self.cache.encode([part])[0] for part in text_parts(text)])
+                if special:
+                    yield np.array(self._call([text])[0], np.uint32)
+                else:
+                    yield np.concatenate([self.cache.encode([part])[0] for part in text_parts(text)])
                 batch, size = [], 0
                 continue
             batch.append(text)
@@ -104,6 +109,11 @@ class WordEncoder:
                 batch, size = [], 0
         yield from self.cache.encode(batch)
 
+    def _has_special(self, text: str) -> bool:
+        """Whether the text holds a special token's literal, in any case; such texts are encoded as they are."""
+        text = text.lower()
+        return any(token in text for token in self.special)
+
     def _split(self, text: str) -> list[str]:
         # The tokenizer ignores case, and lower-casing makes more words repeat. It is
         # safe to do so first in texts without combining marks.

@@ -16,9 +16,7 @@ from keyflow.llm.tokens import tokenizer_file
 def plain_ids(text, end):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
+    return [*Tokenizer.from_file(tokenizer_file()).encode(text or "", add_special_tokens=False).ids, end]
 
 
 @pytest.mark.parametrize("size", [1, 7, 8, 511, 512, 513, 5000])
@@ -39,6 +37,7 @@ def test_documents_are_read_back_in_id_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "IDS_PER_FILE", 50)
     texts = {i: f"Text number {i}, with some words 가나 \t {'é' * (i % 5)}." for i in range(60)}
     texts |= {7: None, 8: "", 9: "word " * 400, 10: "<|endoftext|>", 11: "\n \n"}
+    texts |= {12: "One.<|endoftext|>Two <|ENDOFTEXT|> three", 13: "a<|startoftext|>, b <|end"}
     rows = [(i, text, "x") for i, text in texts.items()][::-1]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(5)
     got = {r.doc_id: r for r in read_documents(write_token_files(docs, f"{tmp_path}/files")).collect()}
