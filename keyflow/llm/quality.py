@@ -12,7 +12,6 @@ Texts that are very short or mostly repetition are dropped whatever the votes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
