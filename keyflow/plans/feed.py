@@ -282,13 +282,6 @@ def tumbling_count_avg(
     return out.select("sensor_id", epoch_time("_wend").alias("window_end"), "cnt", "avg_temp")
 
 
-def window_count_avg_final(
-    spark: SparkSession, data_dir: str, target_rows: int = DEFAULT_TARGET_ROWS
-) -> DataFrame:
-    """10-second windows, 3 s delay and one minute of lateness: the final table."""
-    return tumbling_count_avg(spark, data_dir, 10, 3, 60, target_rows)
-
-
 def arrival_time_window_min_last(spark: SparkSession, data_dir: str, window_sec: int = 15) -> DataFrame:
     """Per sensor and processing-time window of arrival: minimum and last timestamp.
 
