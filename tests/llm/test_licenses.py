@@ -58,6 +58,25 @@ def test_notice_within_a_paragraph_and_across_lines(spark):
     assert {i: r.license for i, r in scan(spark, rows).items()} == {1: "MIT", 2: "GPL-3.0"}
 
 
+def test_close_licences_are_told_apart(spark):
+    known = [(r.license, r.notice) for r in notices(spark).collect()]
+    rows = [(i, None, f"{PROSE}\n{notice}\n{PROSE}", None) for i, (_, notice) in enumerate(known)]
+    got = scan(spark, rows)
+    assert [(got[i].license, notice) for i, (_, notice) in enumerate(known)] == known
+
+
+def test_other_wordings_and_denials(spark):
+    texts = [
+        ("Licensed under the GNU Lesser General Public License v2.1", "LGPL-2.1"),
+        ("This work is licensed under the GNU General Public License, version 2 or later", "GPL-2.0"),
+        ("This work is licensed under the GNU General Public License, version 7", None),
+        ("This file is not licensed under the MIT License", None),
+        ("Released under the FOO License", None),
+    ]
+    got = scan(spark, [(i, None, text, None) for i, (text, _) in enumerate(texts)] + [(i, None, PROSE, None) for i in range(100, 300)])
+    assert [got[i].license for i in range(len(texts))] == [name for _, name in texts]
+
+
 def test_top_directory_and_repeated_rows(spark):
     rows = [(1, "LICENSE", "Released under the MIT License", None), (2, "x/y.txt", PROSE, None), (2, "x/y.txt", PROSE, None)]
     files = spark.createDataFrame(rows, "doc_id long, path string, text string, license string")
@@ -73,7 +92,7 @@ def test_scores_match_a_plain_model(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     got = file_licenses(docs.selectExpr("doc_id", "cast(doc_id as string) AS path", "text"), notices(spark)).collect()
     texts = {r.doc_id: r.text for r in docs.collect()}
-    pattern = re.compile(WORD.replace(r"\\p{L}\\p{N}", r"^\\W_").replace(r"\p{L}\p{N}", r"^\W_"))
+    pattern = re.compile(WORD.replace(r"\p{L}\p{N}", r"^\W_").replace(r"\p{N}", r"\d"))
 
     def split(text):
         return Counter(pattern.findall(text.lower()))
