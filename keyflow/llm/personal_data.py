@@ -171,11 +171,11 @@ def base_spans(text: str) -> list[Span]:
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
-    last = 0
+    last = begin = 0
     for at in re.finditer("@", text):
-        if at.start() <= last:
-            continue
-        before = LOCAL_END.match(text[last : at.start()][::-1]).end()
+        # The part before an @ holds no other one, so no character is looked at twice.
+        before = LOCAL_END.match(text[max(last, begin) : at.start()][::-1]).end()
+        begin = at.end()
         if before and (domain := DOMAIN.match(text, at.start())):
             last = domain.end()
             yield at.start() - before, last
@@ -224,7 +224,7 @@ def labelled_spans(run: Sequence[Word], labels: Sequence[int]) -> Iterator[Span]
 
 def shape(word: str) -> str:
     """The word with runs of digits as their length and runs of letters as ``a``."""
-    parts = DIGITS_OR_LETTERS.findall(word[:100])
+    parts = DIGITS_OR_LETTERS.findall(word)
     return "".join(str(min(len(x), 9)) if x.isdigit() else "a" if x.isalpha() else x for x in parts)
 
 
@@ -234,7 +234,7 @@ def features(run: Sequence[str]) -> list[list[str]]:
     found = []
     for i, word in enumerate(run, 1):
         digits = min(sum(c.isdigit() for c in word), 16)
-        signs = "".join(sorted({c for c in word[:100] if not c.isalnum()}))
+        signs = "".join(sorted({c for c in word if not c.isalnum()}))
         found.append(
             [f"own {shapes[i]}", f"before {shapes[i - 1]}", f"after {shapes[i + 1]}", f"traits {digits} {signs}", "any"]
         )

@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -61,7 +62,9 @@ def test_luhn():
 
 def test_time_grows_with_the_text_only():
     for part in ("a", "1", "1.", "a@", "+1", "@", "1 "):
-        base_spans(part * 300_000)
+        start = time.process_time()
+        base_spans(part * 500_000)
+        assert time.process_time() - start < 15
 
 
 def test_field_learns_its_examples_and_finds_new_spellings():
