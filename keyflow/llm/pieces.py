@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,8 @@ WORDS_KEPT = 1_000_000
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 # Bytes of words in one table of the search.
 BYTES_AT_A_TIME = 100_000
+# Longer words, in bytes, are searched one by one, as tables would be wide and nearly empty.
+LONG_WORD = 2000
 NONE = -1e30
 
 
@@ -177,7 +181,8 @@ class PieceCoder:
     def _learn(self, words: list[str]) -> Iterable[bytes]:
         raw = [word.encode("utf-8", "replace") for word in words]
         found: dict[int, bytes] = {}
-        order = sorted(range(len(raw)), key=lambda i: len(raw[i]), reverse=True)
+        found.update((i, self._best_pieces_of_long(word)) for i, word in enumerate(raw) if len(word) > LONG_WORD)
+        order = sorted((i for i in range(len(raw)) if i not in found), key=lambda i: len(raw[i]), reverse=True)
         while order:
             count = max(1, BYTES_AT_A_TIME // len(raw[order[0]]))
             part, order = order[:count], order[count:]
@@ -231,3 +236,35 @@ class PieceCoder:
                 piece = int(steps[length - 1][1][i, end])
                 ids += [piece] if piece >= 0 else self.pieces.byte_ids[list(word[end : end + length])][::-1].tolist()
             yield np.array(ids[::-1], np.int32).tobytes()
+
+    @cached_property
+    def _lists(self) -> tuple[list[int], list[int], list[int], list[float]]:
+        """The trie and the scores as lists, which are faster to read one by one."""
+        trie = self.pieces.trie
+        return trie.base.tolist(), trie.parent.tolist(), trie.piece.tolist(), self.pieces.scores.tolist()
+
+    def _best_pieces_of_long(self, word: bytes) -> bytes:
+        """The same for one word of any length, in time and memory in proportion to it."""
+        base, parent, piece, scores = self._lists
+        best = array("d", [2 * NONE]) * (len(word) + 1)
+        best[0] = 0
+        begins, ids = array("q", [0]) * len(best), array("i", [-1]) * len(best)
+        for start, first in enumerate(word):
+            if 0x80 <= first < 0xC0:  # within a character
+                continue
+            character = start + (4 if first >= 0xF0 else 3 if first >= 0xE0 else 2 if first >= 0xC0 else 1)
+            node, end, covered = 0, start, False
+            while end < len(word) and parent[next_ := base[node] + word[end] + 1] == node:
+                node, end = next_, end + 1
+                if (found := piece[node]) >= 0:
+                    covered |= end == character
+                    if best[start] + scores[found] > best[end]:
+                        best[end], begins[end], ids[end] = best[start] + scores[found], start, found
+            if not covered and best[start] + self.unknown_score > best[character]:
+                best[character], begins[character], ids[character] = best[start] + self.unknown_score, start, -1
+        end, pieces = len(word), array("i")
+        while end:
+            start = begins[end]
+            pieces.extend([ids[end]] if ids[end] >= 0 else self.pieces.byte_ids[list(word[start:end])][::-1].tolist())
+            end = start
+        return pieces[::-1].tobytes()

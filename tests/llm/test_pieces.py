@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import struct
+import time
 
 import numpy as np
 import pytest
@@ -65,6 +66,18 @@ def test_trie_holds_exactly_its_pieces():
     assert np.count_nonzero(trie.piece >= 0) == len(pieces)
 
 
+def test_long_texts_without_spaces():
+    coder = PieceCoder(load_pieces())
+    rng = random.Random(4)
+    words = ["".join(rng.choices("aaaetxQ9.é가字😀", k=400)).encode() for _ in range(40)] + [b"a" * 900]
+    for word in words:
+        assert [coder._best_pieces_of_long(word)] == list(coder._best_pieces([word]))
+    text = "".join(rng.choices("abcdefgh가", k=1_000_000)) + "a" * 1_000_000
+    start = time.process_time()
+    assert coder.decode(coder.encode([text])[0]) == text
+    assert time.process_time() - start < 40
+
+
 def test_documents_are_restored(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     odd = ["", None, " ", "  two  spaces ", "\n\t\x00", "x" * 30_000, "word " * 500_000, "가나다 😀", MARK]
