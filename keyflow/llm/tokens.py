@@ -54,17 +54,15 @@ class WordCache:
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         words = [self.split(text) for text in texts]
         found = [list(map(self.known.get, part)) for part in words]
-        open_ = [i for i, ids in enumerate(found) if None in ids]
-        new = {word for i in open_ for word, ids in zip(words[i], found[i]) if ids is None}
-        if len(self.known) + len(new) > self.kept:
-            self.known = {}
-            open_ = [i for i, ids in enumerate(found) if None in ids]
-            new = {word for i in open_ for word in words[i]}
+        unknown = [[at for at, ids in enumerate(part) if ids is None] for part in found]
+        new = list({part[at] for part, places in zip(words, unknown) for at in places})
         if new:
-            new = list(new)
+            if len(self.known) + len(new) > self.kept:
+                self.known = {}
             self.known.update(zip(new, self.learn(new)))
-            for i in open_:
-                found[i] = list(map(self.known.__getitem__, words[i]))
+            for part, ids, places in zip(words, found, unknown):
+                for at in places:
+                    ids[at] = self.known[part[at]]
         return [np.frombuffer(b"".join(ids), np.uint32) for ids in found]
 
 
@@ -126,12 +124,10 @@ class WordEncoder:
         # is another. So many new words are an old one with another sign.
         plain = [word[:-1] if word[-1:] in SIGNS else word for word in words]
         self._encode_forms(list({form for form in plain if form.isalpha() and form not in self.forms}))
-        rest = [word for word, form in zip(words, plain) if form not in self.forms]
-        other = {word: np.array(ids, np.uint32).tobytes() for word, ids in zip(rest, self._call(rest))}
-        return [
-            self.forms[form] + self.sign_ids.get(word[-1], b"") if form in self.forms else other[word]
-            for word, form in zip(words, plain)
-        ]
+        found = list(map(self.forms.get, plain))
+        rest = self._call([word for word, ids in zip(words, found) if ids is None])
+        other = (np.array(ids, np.uint32).tobytes() for ids in rest)
+        return [next(other) if ids is None else ids + self.sign_ids.get(word[-1], b"") for word, ids in zip(words, found)]
 
     def _encode_forms(self, forms: list[str]) -> None:
         """Remember the ids of plain words, encoded as one text and told apart by their word-ending ids."""
