@@ -2,9 +2,9 @@
 
 Passages of a text are compared with the notices of a template table by the cosine
 of their TF-IDF weights, with document frequencies counted over all files. Only
-texts that share one of a notice's weightiest words need to be compared: without any
+texts that share one of a notice's rarest words need to be compared: without any
 of these, the cosine stays below ``SIMILARITY`` whatever else they share. Passages
-are lines and groups of lines, and the words around a weighty one that would be the
+are lines and groups of lines, and the words around a rare one that would be the
 notice if the text had it there, wherever its lines break.
 
 Notices of related licences differ in a word or two, such as a version. A passage must
@@ -29,7 +29,7 @@ WORD = r"(?!v\p{N})[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"
 # Statements that something is not under a licence.
 DENIED = r"(?i)\b(?:not|never)\s+(?:\w+\s+)?(?:licensed|released|distributed|available)\s+under\b[^.;\n]*"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-].*)?$"
-# A notice may run over several lines: how many lines before one with a weighty
+# A notice may run over several lines: how many lines before one with a rare
 # word to begin at, and how many to take.
 WINDOWS = [(0, 1), (0, 3), (2, 8), (6, 16)]
 
@@ -127,12 +127,11 @@ def own_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
     rows = stored(files.select("doc_id", "path", F.monotonically_increasing_id().alias("row"), passages), "licenses")
     passages = rows.select("row", F.explode("passages").alias("passage"))
     # Words are counted by the short number of a passage, not by its text.
-    noticed = stored(passages.distinct().groupBy("passage").agg(F.collect_set("row").alias("rows")).select(
-        F.monotonically_increasing_id().alias("number"), "passage", "rows"
-    ), "licenses")
+    noticed = passages.select("passage").distinct().withColumn("number", F.monotonically_increasing_id())
+    noticed = stored(noticed, "licenses")
     vocabulary = noticed.select(F.explode(words(F.col("passage"))).alias("word")).distinct()
     scored = score_passages(noticed, weighted, setting_apart(weighted), word_rarity(counted, vocabulary, count))
-    found = noticed.select("number", F.explode("rows").alias("row")).join(scored, "number")
+    found = passages.join(scored.join(noticed, "number"), "passage")
     found = found.groupBy("row", "license").agg(F.max("fit").alias("fit"), F.max("score").alias("score"))
     found = found.groupBy("row").agg(F.min(F.struct(-F.col("fit"), -F.col("score"), "license", "score")).alias("best"))
     return rows.join(found, "row", "left").select("doc_id", "path", "best.license", "best.score")
@@ -154,16 +153,16 @@ def word_rarity(counted: DataFrame, vocabulary: DataFrame, count: int) -> DataFr
 
 
 def template_weights(known: DataFrame) -> DataFrame:
-    """Weights of each notice's words, of length one together, and which of them are its weightiest.
+    """Weights of each notice's words, of length one together, and which of them are its rarest.
 
     The words that are not, taken together, are shorter than ``SIMILARITY``. A
     passage that shares only these cannot be more similar than that.
     """
     own = F.col("times") * F.col("rarity")
     notice = Window.partitionBy("notice")
-    lighter = notice.orderBy("weight", "word").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    commoner = notice.orderBy("rarity", "word").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     known = known.withColumn("weight", own / F.sqrt(F.sum(own * own).over(notice)))
-    is_key = F.sum(F.col("weight") * F.col("weight")).over(lighter) >= SIMILARITY**2 - 1e-9
+    is_key = F.sum(F.col("weight") * F.col("weight")).over(commoner) >= SIMILARITY**2 - 1e-9
     whole = F.sum(F.col("times") * F.col("rarity")).over(notice)
     return known.select("license", "notice", "word", "times", "weight", whole.alias("whole"), is_key.alias("is_key"))
 
