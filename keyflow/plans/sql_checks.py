@@ -35,5 +35,8 @@ def reference_sql() -> dict[str, str]:
         "sensor_daily_report": reports.SENSOR_DAILY_REPORT_SQL,
         "late_window_backfill": reports.LATE_WINDOW_BACKFILL_SQL,
         "startup_daily_active_devices_exact": reports.DAILY_ACTIVE_DEVICES_SQL,
+        "startup_retention": reports.STARTUP_RETENTION_SQL,
+        "sensor_fleet_changes": reports.SENSOR_FLEET_CHANGES_SQL,
+        "word_pair_counts": text_jobs.WORD_PAIR_COUNTS_SQL,
         **feed.reference_sql(),
     }

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.text import explode_tokens
+from keyflow.functions.text import explode_tokens, non_empty_tokens
 from keyflow.operators import wordcount
 from keyflow.operators.aggregates import approx_distinct
 from keyflow.operators.scan import DEFAULT_TARGET_ROWS
@@ -123,3 +123,29 @@ def top_words_per_file(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
     w = Window.partitionBy("file_name").orderBy(F.col("cnt").desc(), F.col("word"))
     ranked = counts.select("file_name", F.row_number().over(w).alias("rank"), "word", "cnt").where(F.col("rank") <= n)
     return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
+def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often one word follows another within a line, and by what factor more often than by chance."""
+    lines = text_lines(spark, data_dir, ("line",)).select(non_empty_tokens(F.col("line")).alias("words"))
+    followers = F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0)))
+    pairs = lines.where(F.size("words") > 1).select(F.explode(F.arrays_zip(F.col("words").alias("word"), followers.alias("next_word"))))
+    pairs = pairs.select("col.*").where("next_word is not null")
+    counts = pairs.groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("cnt"))
+    before = counts.groupBy("word").agg(F.sum("cnt").cast("double").alias("_before"))
+    after = counts.groupBy("next_word").agg(F.sum("cnt").cast("double").alias("_after"))
+    total = counts.agg(F.sum("cnt")).scalar()
+    lift = F.col("cnt") * total.cast("double") / (F.col("_before") * F.col("_after"))
+    return counts.join(before, "word").join(after, "next_word").select("word", "next_word", "cnt", lift.alias("lift"))
+
+
+WORD_PAIR_COUNTS_SQL = """
+WITH lines AS (
+  SELECT list_filter(string_split(line, ' '), lambda w: w <> '') AS words FROM text_lines
+), pairs AS (
+  SELECT words[i] AS word, words[i + 1] AS next_word FROM (SELECT words, unnest(range(1, len(words))) AS i FROM lines)
+), counts AS (SELECT word, next_word, count(*) AS cnt FROM pairs GROUP BY ALL)
+SELECT word, next_word, cnt, CAST(cnt * sum(cnt) OVER () AS DOUBLE)
+       / (sum(cnt) OVER (PARTITION BY word) * sum(cnt) OVER (PARTITION BY next_word)) AS lift
+FROM counts
+"""
