@@ -11,6 +11,7 @@ from conftest import bag
 from pyspark.sql import functions as F
 
 from keyflow.functions import udfs
+from keyflow.functions.codecs import THREE_FIELD_RECORD, csv_readings
 from keyflow.functions.hashing import scaled_string_hash
 from keyflow.functions.text import tokens
 from keyflow.operators.aggregates import top_n_by_key
@@ -159,3 +160,11 @@ def test_text_and_csv_file_sources(spark, tmp_path):
     table = csv_table(spark, str(folder), "sensor_id string, ts_sec bigint, temp double", view="sensor_csv")
     assert spark.sql("SELECT sum(ts_sec) AS s FROM sensor_csv").first().s == 1547718199 + 1547718201
     assert table.count() == 2
+
+
+def test_csv_messages_are_matched_once(spark, capsys):
+    lines = [(1, 'sensor_1,5,1.5'), (2, '"a,""b""","6","NaN"\r'), (3, 'a,b",7,1'), (4, 'a, 7,1'), (5, 'a,7,1,'), (6, 'a,7,1\r\r'), (7, ''), (8, None)]
+    read = csv_readings(spark.createDataFrame(lines, "msg_id long, line string"), "line", ["msg_id"])
+    assert bag(read.collect()) == bag([(1, "sensor_1", 5, 1.5), (2, 'a,"b"', 6, math.nan)])
+    read.explain()
+    assert capsys.readouterr().out.count(THREE_FIELD_RECORD) == 4  # a test for the record, then one for each field
