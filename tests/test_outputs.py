@@ -7,6 +7,7 @@ from conftest import bag
 from pyspark.sql import functions as F
 
 from keyflow.plans import feed, messages, reports, streams
+from keyflow.streaming.outputs import only_delivered
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -80,3 +81,11 @@ def test_processing_time_is_that_of_the_run(spark, folder):
     got = feed.processing_time_column(spark, folder).agg(F.min("pt"), F.max("pt"), F.count("*")).first()
     after = spark.range(1).select(F.current_timestamp()).first()[0]
     assert before <= got[0] == got[1] <= after and got[2] == feed.parsed_feed(spark, folder).count()
+
+
+def test_only_quarantined_rows_keep_their_text_in_the_shared_copy(spark):
+    rows = spark.createDataFrame([(1, "a", True), (2, "b", False), (3, "c", None)], "id long, line string, ok boolean")
+    outputs = {"table": (F.col("ok"), ["id"]), "quarantine": (~F.col("ok"), ["id", "line"])}
+    held = only_delivered(rows, outputs)
+    assert held.columns == ["id", "line", "_meets_table", "_meets_quarantine"]
+    assert bag(held.collect()) == bag([(1, None, True, False), (2, "b", False, True), (None, None, None, None)])
