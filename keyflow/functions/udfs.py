@@ -11,8 +11,9 @@ row-at-a-time Python call in a hot path.
 * table: a Python UDTF, callable inline and from SQL with ``LATERAL``;
 * aggregate: a grouped-aggregate pandas UDF, usable in ``groupBy().agg`` and
   in SQL ``GROUP BY`` once registered;
-* table aggregate: a function of one group's rows returning several rows,
-  applied with ``groupBy().applyInPandas``.
+* table aggregate: a function of one group's values returning several, which
+  become rows of their own. It is a grouped-aggregate pandas UDF too, as these
+  cost far less per group than ``applyInPandas``.
 """
 
 from __future__ import annotations
@@ -106,24 +107,17 @@ def register_mean_udf(spark: SparkSession, name: str = "mean_udf") -> str:
     return name
 
 
-def top_n_per_group(key: str, value: str, n: int = 2):
-    """A table-aggregate function for ``groupBy(key).applyInPandas``: top ``n`` with ranks."""
-    schema = f"{key} string, rank int, {value} double"
+def top_n_udf(n: int = 2):
+    """A grouped-aggregate pandas UDF: the ``n`` highest values of a group, highest first."""
 
-    def top(pdf: pd.DataFrame) -> pd.DataFrame:
-        vals = pdf[value].to_numpy(dtype="float64")
-        vals = np.sort(vals[~np.isnan(vals)])[::-1][:n]
-        return pd.DataFrame(
-            {
-                key: pd.Series([pdf[key].iloc[0]] * len(vals), dtype=object),
-                "rank": pd.Series(np.arange(1, len(vals) + 1), dtype="int32"),
-                value: vals,
-            }
-        )
+    def top(v: pd.Series) -> list:
+        x = v.to_numpy(dtype="float64")
+        return np.sort(x[~np.isnan(x)])[::-1][:n].tolist()
 
-    return top, schema
+    return pandas_udf(top, "array<double>")
 
 
 def apply_top_n(df: DataFrame, key: str, value: str, n: int = 2) -> DataFrame:
-    func, schema = top_n_per_group(key, value, n)
-    return df.where(F.col(key).isNotNull()).select(key, value).groupBy(key).applyInPandas(func, schema)
+    """The ``n`` highest values of each key as rows with their ``rank``; null keys are left out."""
+    top = df.where(F.col(key).isNotNull()).groupBy(key).agg(top_n_udf(n)(F.col(value)).alias("_top"))
+    return top.select(key, F.posexplode("_top").alias("_pos", value)).select(key, (F.col("_pos") + 1).alias("rank"), value)
