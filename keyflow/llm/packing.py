@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.tables import read_table, small_batches, stored
-from keyflow.llm.tokens import share_tokenizer, worker_encoder
+from keyflow.llm.tokens import larger_batches, share_tokenizer, worker_encoder
 
 SEQUENCE_LENGTH = 2048
 END_ID = 0
@@ -75,7 +75,7 @@ def cut_documents(docs: DataFrame, tokenizer: str | None, length: int) -> DataFr
         encoder = worker_encoder(shared)
         seen = np.zeros(length + 1, np.int64)
         task = TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in larger_batches(batches):
             rows = []
             for row, ids in enumerate(encoder.encode(batch.column("text").to_pylist())):
                 ids = np.append(ids, np.uint32(END_ID)).astype("<u4")

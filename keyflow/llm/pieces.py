@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.tables import read_table
-from keyflow.llm.tokens import WordCache, text_parts
+from keyflow.llm.tokens import text_parts
 
 PIECE_MODEL = "piece_bpe_32k.model"
 MARK = "▁"
@@ -157,6 +157,28 @@ def build_trie(pieces: dict[bytes, int]) -> Trie:
     return Trie(base, parent, piece)
 
 
+class WordCache:
+    """Encodes texts by looking up their words; ``learn`` returns the ids of new ones as bytes."""
+
+    def __init__(self, split: Callable[[str], list[str]], learn: Callable[[list[str]], Iterable[bytes]], kept: int):
+        self.split, self.learn, self.kept = split, learn, kept
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        words = [self.split(text) for text in texts]
+        found = [list(map(self.known.get, part)) for part in words]
+        unknown = [[at for at, ids in enumerate(part) if ids is None] for part in found]
+        new = list({part[at] for part, places in zip(words, unknown) for at in places})
+        if new:
+            if len(self.known) + len(new) > self.kept:
+                self.known = {}
+            self.known.update(zip(new, self.learn(new)))
+            for part, ids, places in zip(words, found, unknown):
+                for at in places:
+                    ids[at] = self.known[part[at]]
+        return [np.frombuffer(b"".join(ids), np.uint32) for ids in found]
+
+
 class PieceCoder:
     """Encodes and decodes texts with a set of pieces."""
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.tables import read_table, small_batches, stored
-from keyflow.llm.tokens import share_tokenizer, worker_encoder
+from keyflow.llm.tokens import larger_batches, share_tokenizer, worker_encoder
 from keyflow.session import new_run_dir
 
 MAGIC = b"KFTOKEN1"
@@ -73,7 +73,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
             row = {"task": task, "file": files, "path": path, "documents": len(doc_ids), "ids": held}
             return pa.RecordBatch.from_pylist([row], FILES_ARROW)
 
-        for batch in batches:
+        for batch in larger_batches(batches):
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
                 doc_ids.append(doc_id)
                 texts.append(np.append(ids, np.uint32(END_ID)))

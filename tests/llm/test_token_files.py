@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import io
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from keyflow.llm import token_files
 from keyflow.llm.token_files import TokenFile, read_documents, write_file, write_token_files
-from keyflow.llm.tokens import tokenizer_file
+from keyflow.llm.tokens import WordEncoder, larger_batches, tokenizer_file
 
 
 def plain_ids(text, end):
@@ -55,3 +57,33 @@ def test_repeated_and_null_ids_and_an_empty_table(spark, tmp_path):
     assert [r.doc_id for r in got] == [None, 1, 3, 3]
     assert [r.start for r in got] == [0, 3, 5, 7]
     assert read_documents(write_token_files(docs.limit(0), f"{tmp_path}/b")).collect() == []
+
+
+def test_encoder_gives_the_ids_of_the_library():
+    """Texts made up of odd parts, with so few words kept that the encoder often starts afresh."""
+    parts = ["a", "B", "é", "É", "ß", "µ", "÷", " ", "  ", "\n", "\t", "\u00a0", "\u0301", "İ", "K", "가", "12", ".", ",", "!?"]
+    parts += ["'s", "'re", "_", "<|", "|>", "<|endoftext|>", "😀", "\x01", "ing", "the", "x. ", "y, ", "Σ"]
+    pick = random.Random(5)
+    texts = ["".join(pick.choices(parts, k=pick.randrange(12))) for _ in range(3000)]
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read(), words_kept=500)
+    want = [x.ids for x in encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [ids.tolist() for at in range(0, 3000, 50) for ids in encoder.encode(texts[at : at + 50])] == want
+
+
+def test_a_known_word_with_other_signs_is_not_encoded_again(monkeypatch):
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    list(encoder.encode(["harbour lights"]))
+    asked = []
+    learn = encoder._plain_ids
+    monkeypatch.setattr(encoder, "_plain_ids", lambda words: asked.extend(words) or learn(words))
+    text = "Harbour, harbour!! (lights) lights; boats."
+    assert next(encoder.encode([text])).tolist() == plain_ids(text, 1)[:-1]
+    assert asked == ["boats"]
+
+
+def test_small_batches_are_joined():
+    batches = [pa.RecordBatch.from_pydict({"text": [str(i), None]}) for i in range(5)]
+    assert [b.to_pydict() for b in larger_batches(batches)] == [{"text": [x for i in range(5) for x in (str(i), None)]}]
+    assert list(larger_batches([])) == []
